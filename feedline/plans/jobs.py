@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedline.functions import text
 from feedline.operators import changes, cleaning, ids
 from feedline.operators.cleaning import JUNK_TIMEDETAILS, REPORT_KEYS
 from feedline.sources import files, tables
@@ -82,17 +81,41 @@ def incremental_load(source: DataFrame, target: str, work_dir: str, keys: Sequen
     return staged
 
 
+def load_round(part: DataFrame, target: str, round_dir: str, keys: Sequence[str] = REPORT_KEYS,
+               junk: Sequence[str] = JUNK_TIMEDETAILS, at: dt.datetime | None = None,
+               target_path: str | None = None) -> None:
+    """One resumable incremental load of ``part`` into ``target``, staged at ``round_dir``.
+
+    A round already marked done is skipped. A round whose batch was staged
+    but not marked done (stopped between staging and marking) is finished
+    from the staged rows, appending only those the target still lacks, so
+    re-running a round never appends a row twice and never loses its batch.
+    """
+    spark = part.sparkSession
+    batch_dir, done_dir = f"{round_dir}/batch", f"{round_dir}/done"
+    if path_exists(spark, done_dir):
+        return
+    if path_exists(spark, f"{batch_dir}/_SUCCESS"):
+        staged = spark.read.parquet(batch_dir)
+        _write_target(changes.anti_join_new(staged, spark.table(target), keys), target, target_path)
+    else:
+        existing = spark.table(target) if tables.table_exists(spark, target) else None
+        staged = stage(new_curated_rows(part, existing, keys, junk, at), batch_dir)
+        _write_target(staged, target, target_path)
+    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(done_dir)
+
+
 def batched_backfill(source: DataFrame, target: str, work_dir: str, batch_size: int,
                      id_col: str = "id", keys: Sequence[str] = REPORT_KEYS,
                      junk: Sequence[str] = JUNK_TIMEDETAILS, at: dt.datetime | None = None,
                      target_path: str | None = None) -> DataFrame:
     """Run :func:`incremental_load` over successive ``id_col`` ranges of ``batch_size`` ids.
 
-    Each round appends to the target before the next reads it. Progress is
-    kept under ``work_dir``: running again with the same ``work_dir`` after a
-    stop skips completed rounds and finishes a round whose batch was staged
-    but not yet marked done, appending only its rows the target still lacks.
-    Returns every row appended over all rounds.
+    Each round appends to the target before the next reads it, so ids run
+    on from round to round. Progress is kept under ``work_dir``: running
+    again with the same ``work_dir`` after a stop resumes from the last
+    completed round (see :func:`load_round`). Returns every row appended over
+    all rounds.
     """
     spark = source.sparkSession
     bounds = source.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
@@ -100,23 +123,16 @@ def batched_backfill(source: DataFrame, target: str, work_dir: str, batch_size:
         return spark.createDataFrame([], CURATED_SCHEMA)
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     rounds = (hi - lo) // batch_size + 1
-    staged_paths = []
     for k in range(rounds):
-        batch_dir, done_dir = f"{work_dir}/rounds/{k}", f"{work_dir}/done/{k}"
-        staged_paths.append(batch_dir)
-        if path_exists(spark, done_dir):
-            continue
-        if path_exists(spark, f"{batch_dir}/_SUCCESS"):
-            staged = spark.read.parquet(batch_dir)
-            _write_target(changes.anti_join_new(staged, spark.table(target), keys), target, target_path)
-        else:
-            start = lo + k * batch_size
-            part = source.filter((F.col(id_col) >= start) & (F.col(id_col) < start + batch_size))
-            existing = spark.table(target) if tables.table_exists(spark, target) else None
-            staged = stage(new_curated_rows(part, existing, keys, junk, at), batch_dir)
-            _write_target(staged, target, target_path)
-        spark.createDataFrame([(k,)], "round int").write.mode("overwrite").parquet(done_dir)
-    return spark.read.schema(CURATED_SCHEMA).parquet(*staged_paths)
+        start = lo + k * batch_size
+        part = source.filter((F.col(id_col) >= start) & (F.col(id_col) < start + batch_size))
+        load_round(part, target, f"{work_dir}/rounds/{k}", keys, junk, at, target_path)
+    return appended_rows(spark, f"{work_dir}/rounds")
+
+
+def appended_rows(spark: SparkSession, rounds_dir: str) -> DataFrame:
+    """All rows staged by the rounds under ``rounds_dir``."""
+    return spark.read.schema(CURATED_SCHEMA).parquet(f"{rounds_dir}/*/batch")
 
 
 # ------------------------------------------------------------- refresh, append
@@ -206,8 +222,8 @@ def convert_formats(spark: SparkSession, csv_path: str, out_dir: str, formats: S
 
     One row per written format: ``rows_read`` and the multiset differences
     ``missing_rows`` (CSV rows not read back) and ``extra_rows``. A format
-    whose connector is missing is skipped and reported in ``skipped``
-    (attribute of the returned DataFrame is not used; see :func:`convert_report`).
+    whose connector is missing has no row; :func:`convert_report` also
+    returns the reason.
     """
     return convert_report(spark, csv_path, out_dir, formats, schema)[0]
 

@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from feedline.plans import arrivals, loads, lookups, reference_sql, reference_sql_names, status
+from feedline.plans import arrivals, loads, lookups, reference_sql, reference_sql_names, status, streams
 from oracle import compare, duck_rows
 
-MODULES = (status, arrivals, lookups, loads)
+MODULES = (status, arrivals, lookups, loads, streams)
 
 
 def _query(name):
