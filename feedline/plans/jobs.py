@@ -230,24 +230,38 @@ def convert_formats(spark: SparkSession, csv_path: str, out_dir: str, formats: S
 
 def convert_report(spark: SparkSession, csv_path: str, out_dir: str, formats: Sequence[str],
                    schema: T.StructType) -> tuple[DataFrame, dict[str, str]]:
-    """As :func:`convert_formats`, also returning ``{format: reason}`` for skipped formats."""
+    """As :func:`convert_formats`, also returning ``{format: reason}`` for skipped formats.
+
+    The CSV rows and every read-back copy are tagged and grouped on all
+    columns in a single aggregation (NULLs equal), giving each distinct row's
+    count per copy; the multiset differences follow from those counts.
+    """
     source = files.scan_csv(spark, csv_path, schema)
-    results, skipped = [], {}
+    copies, skipped = {}, {}
     for fmt in formats:
         try:
-            back = files.round_trip(source, fmt, f"{out_dir}/{fmt}")
+            copies[fmt] = files.round_trip(source, fmt, f"{out_dir}/{fmt}")
         except files.ConnectorMissing as exc:
             skipped[fmt] = str(exc)
-            continue
-        missing = source.exceptAll(back).agg(F.count(F.lit(1)).alias("missing_rows"))
-        extra = back.exceptAll(source).agg(F.count(F.lit(1)).alias("extra_rows"))
-        read = back.agg(F.count(F.lit(1)).alias("rows_read"))
-        results.append(changes.single_row_zip(read, missing, extra).select(
-            F.lit(fmt).alias("format"), "rows_read", "missing_rows", "extra_rows"))
-    if not results:
-        empty = "format string, rows_read bigint, missing_rows bigint, extra_rows bigint"
+    empty = "format string, rows_read bigint, missing_rows bigint, extra_rows bigint"
+    if not copies:
         return spark.createDataFrame([], empty), skipped
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out, skipped
+    cols = [f.name for f in schema.fields]
+    tagged = source.select(*cols, F.lit("csv").alias("_copy"))
+    for fmt, back in copies.items():
+        tagged = tagged.unionByName(back.select(*cols, F.lit(fmt).alias("_copy")))
+    per_row = tagged.groupBy(*cols).agg(
+        *[F.count_if(F.col("_copy") == name).alias(f"n_{name}") for name in ["csv", *copies]])
+    per_format = per_row.agg(*[
+        expr
+        for fmt in copies
+        for expr in (
+            F.sum(f"n_{fmt}").alias(f"read_{fmt}"),
+            F.sum(F.greatest(F.col("n_csv") - F.col(f"n_{fmt}"), F.lit(0))).alias(f"missing_{fmt}"),
+            F.sum(F.greatest(F.col(f"n_{fmt}") - F.col("n_csv"), F.lit(0))).alias(f"extra_{fmt}"),
+        )
+    ])
+    rows = ", ".join(f"'{fmt}', `read_{fmt}`, `missing_{fmt}`, `extra_{fmt}`" for fmt in copies)
+    report = per_format.selectExpr(f"stack({len(copies)}, {rows}) AS (format, rows_read, missing_rows, extra_rows)")
+    return report.select("format", *[F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(c)
+                                     for c in ("rows_read", "missing_rows", "extra_rows")]), skipped
