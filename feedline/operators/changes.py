@@ -27,6 +27,9 @@ def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None =
         return df.dropDuplicates(keys)
     order_by = list(order_by)
     rest = [c for c in df.columns if c not in keys and c not in order_by]
+    if len(order_by) == 1 and not rest:
+        picked = df.groupBy(*keys).agg(F.min(order_by[0]).alias(order_by[0]))
+        return picked.select(*df.columns)
     first = F.min(F.struct(*[F.col(c) for c in order_by + rest])).alias("_first")
     picked = df.groupBy(*keys).agg(first)
     return picked.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
@@ -89,25 +92,21 @@ def load_decision(source: DataFrame, target: DataFrame, keys: Sequence[str] | No
     One row: ``source_rows`` and ``target_rows`` (repeats counted),
     ``new_rows`` (distinct source rows absent from the target, NULLs equal)
     and ``action``: ``first_load`` for an empty target, ``append`` when there
-    are new rows, else ``none``. The three counts are computed in one job.
+    are new rows, else ``none``. Both sides are tagged and grouped on all key
+    columns in one aggregation, so no join is needed.
     """
     keys = list(keys or source.columns)
-    src = source.agg(F.count(F.lit(1)).alias("source_rows"))
-    tgt = target.agg(F.count(F.lit(1)).alias("target_rows"))
-    new = except_rows(source.select(*keys), target.select(*keys)).agg(F.count(F.lit(1)).alias("new_rows"))
-    counts = single_row_zip(src, tgt, new)
+    tagged = source.select(*keys, F.lit(1).alias("_s"), F.lit(0).alias("_t")).unionByName(
+        target.select(*keys, F.lit(0).alias("_s"), F.lit(1).alias("_t")))
+    per_row = tagged.groupBy(*keys).agg(F.sum("_s").alias("_s"), F.sum("_t").alias("_t"))
+    counts = per_row.agg(
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("bigint").alias("source_rows"),
+        F.coalesce(F.sum("_t"), F.lit(0)).cast("bigint").alias("target_rows"),
+        F.count_if((F.col("_s") > 0) & (F.col("_t") == 0)).alias("new_rows"),
+    )
     return counts.withColumn(
         "action",
         F.when(F.col("target_rows") == 0, F.lit("first_load"))
         .when(F.col("new_rows") > 0, F.lit("append"))
         .otherwise(F.lit("none")),
     )
-
-
-def single_row_zip(*frames: DataFrame) -> DataFrame:
-    """Put single-row aggregates side by side by joining on a constant key."""
-    out = None
-    for f in frames:
-        f = f.withColumn("_one", F.lit(1))
-        out = f if out is None else out.join(F.broadcast(f), "_one")
-    return out.drop("_one")

@@ -20,7 +20,7 @@ DIRECTORY = "line_directory"
 def line_lookup_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows joined to the line directory on the exact line name."""
     raw = read_table(spark, tables_dir, RAW)
-    directory = read_table(spark, tables_dir, DIRECTORY)
+    directory = read_table(spark, tables_dir, DIRECTORY, spread_input=False)
     joined = enrich.lookup_join(raw, directory, "line")
     return joined.select("line", "id", "timedetails", "status", "reason", "delay_time", "route",
                          "line_name", "mode", "adjust_minutes", "in_service")
@@ -36,7 +36,7 @@ def _delay_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def broadcast_delay_adjust(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reported delay plus its line's adjustment minutes (0 for unknown lines)."""
-    directory = read_table(spark, tables_dir, DIRECTORY)
+    directory = read_table(spark, tables_dir, DIRECTORY, spread_input=False)
     adjusted = enrich.broadcast_add(_delay_pairs(spark, tables_dir), "line", "value", directory,
                                     "line", "adjust_minutes", "adjusted")
     return adjusted.select("id", "line", "adjusted")
@@ -59,6 +59,6 @@ def adjust_delay(line, delay_time, lookup):
 def map_with_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows through a Python row function sharing the line-adjustment dictionary."""
     raw = read_table(spark, tables_dir, RAW)
-    lookup = enrich.collect_side_input(read_table(spark, tables_dir, DIRECTORY), "line", "adjust_minutes")
+    lookup = enrich.collect_side_input(read_table(spark, tables_dir, DIRECTORY, spread_input=False), "line", "adjust_minutes")
     schema = T.StructType([T.StructField("line", T.StringType()), T.StructField("value", T.LongType())])
     return enrich.map_with_lookup(raw, adjust_delay, lookup, ["line", "delay_time"], schema, passthrough=["id"])

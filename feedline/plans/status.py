@@ -101,19 +101,21 @@ def clean_status_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows rejected by each cleaning rule, rows kept, and distinct kept reports.
 
-    The rule counts come from one pass of conditional counts; the distinct
-    count is an aggregate over the cleaned reports.
+    One aggregation: conditional counts per rule, and an exact distinct count
+    of the kept, recoded report tuples (each value tagged so NULLs count).
     """
     raw = _raw(spark, tables_dir)
     ruled = cleaning.strip_quotes(raw).withColumn("rule", cleaning.rejection_rule())
     labels = list(REJECTION_RULES) + ["kept"]
-    counts = ruled.agg(*[
-        F.count_if(F.coalesce(F.col("rule"), F.lit("kept")) == F.lit(label)).alias(label) for label in labels
-    ])
-    distinct = cleaning.clean_reports(raw).agg(F.count(F.lit(1)).alias("distinct"))
-    both = changes.single_row_zip(counts, distinct)
+    rule = F.coalesce(F.col("rule"), F.lit("kept"))
+    tuple_ = F.array(*[F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("")) for c in REPORT_KEYS])
+    recoded = ruled.withColumn("status", F.when(F.col("rule").isNull(), text.recode_status("status")))
+    counts = recoded.agg(
+        *[F.count_if(rule == F.lit(label)).alias(label) for label in labels],
+        F.count_distinct(F.when(F.col("rule").isNull(), tuple_)).alias("distinct"),
+    )
     pairs = ", ".join(f"'{n}', `{n}`" for n in labels + ["distinct"])
-    return both.selectExpr(f"stack({len(labels) + 1}, {pairs}) AS (rule, rows)").select(
+    return counts.selectExpr(f"stack({len(labels) + 1}, {pairs}) AS (rule, rows)").select(
         "rule", F.col("rows").cast("bigint")
     )
 
