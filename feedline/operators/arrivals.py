@@ -132,8 +132,13 @@ def poll_outcomes(polls: DataFrame) -> DataFrame:
 
 
 def poll_health(polls: DataFrame) -> DataFrame:
-    """Per endpoint and UTC day: polls, ok, empty, failed and records in ok bodies."""
-    outcomes = poll_outcomes(polls.dropDuplicates(["poll_id"]))
+    """Per endpoint and UTC day: polls, ok, empty, failed and records in ok bodies.
+
+    Bodies are classified where they are read; only the narrow outcome rows
+    are deduplicated on ``poll_id`` (a poll stored twice counts once).
+    """
+    classified = poll_outcomes(polls).select("poll_id", "endpoint", "polled_at", "outcome", "records")
+    outcomes = classified.dropDuplicates(["poll_id"])
     return outcomes.groupBy("endpoint", text.utc_date("polled_at").alias("day")).agg(
         F.count(F.lit(1)).alias("polls"),
         F.count_if(F.col("outcome") == "ok").alias("ok"),
@@ -141,3 +146,14 @@ def poll_health(polls: DataFrame) -> DataFrame:
         F.count_if(F.col("outcome") == "failed").alias("failed"),
         F.sum("records").cast("bigint").alias("records"),
     )
+
+
+def parse_json_records(df: DataFrame, col: str, schema: T.StructType) -> DataFrame:
+    """Expand a JSON text column into one row per record, fields by ``schema``.
+
+    An array gives one row per object, a lone object one row; ``[]``,
+    malformed text and NULL give none. The other columns of ``df`` are kept.
+    """
+    others = [c for c in df.columns if c != col]
+    exploded = df.select(*others, F.explode(F.from_json(F.col(col), T.ArrayType(schema))).alias("_r"))
+    return exploded.select(*others, *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])

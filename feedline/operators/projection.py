@@ -1,0 +1,33 @@
+"""Projections, casts and previews."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def select_fields(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Keep the named columns, in the given order."""
+    return df.select(*fields)
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast the named columns to the given SQL types; other columns pass unchanged.
+
+    Casts follow the session's ANSI setting: with it on (the default), a
+    value that does not fit its new type raises an error instead of wrapping.
+    """
+    return df.withColumns({name: F.col(name).cast(type_) for name, type_ in types.items()})
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order_by`` (ascending, NULLs first) they are repeatable.
+
+    Planned as a distributed top-k: each task keeps its best ``n`` rows.
+    """
+    if not order_by:
+        return df.limit(n)
+    order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
+    return df.orderBy(*order).limit(n)

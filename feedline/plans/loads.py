@@ -122,3 +122,15 @@ def publish_shards_with_retry(spark: SparkSession, tables_dir: str) -> DataFrame
     outcomes = shards.publish_shards(records, rehearsal_client, "line-status",
                                      fresh_dir(spark, "shard-delivery"), max_attempts=3)
     return shards.delivered(outcomes)
+
+
+def replay_csv_path_to_shards(spark: SparkSession, csv_path: str, client_factory, stream: str, log_path: str,
+                              fields=SHARD_FIELDS, key: str = "Record_id", max_attempts: int = 5) -> DataFrame:
+    """Publish every record of header CSV files at ``csv_path`` to a sharded stream.
+
+    Columns are read as text with the header's names; ``fields`` become the
+    JSON keys of ``Data`` and ``key`` the partition key. Returns the outcomes.
+    """
+    rows = files.scan_csv(spark, csv_path)
+    records = messages.encode_shard_records(rows, key, {name: name for name in fields})
+    return shards.publish_shards(records, client_factory, stream, log_path, max_attempts=max_attempts)
