@@ -139,21 +139,28 @@ def clean_reports(raw: DataFrame, junk: Sequence[str] = JUNK_TIMEDETAILS,
     )
 
 
-def parsed_reports(raw: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
-    """Distinct quote-stripped reports whose time parses strictly, for analytics.
+def parsed_rows(raw: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
+    """Quote-stripped landed rows whose time parses strictly, repeats kept.
 
-    Keeps reports with a non-NULL line and status, adds ``t`` (the report
-    time, zone-less) and ``delayed`` (status is not exactly Good Service).
-    Status is not recoded and ``line`` is kept as stored.
+    Keeps rows with a non-NULL line and status, adds ``t`` (the report time,
+    zone-less) and ``delayed`` (status is not exactly Good Service). Status
+    is not recoded and ``line`` is kept as stored.
     """
-    reports = (
+    rows = (
         raw.transform(strip_quotes)
         .select(*keys)
         .withColumn("t", text.parse_report_time("timedetails"))
         .filter(F.col("t").isNotNull() & F.col("line").isNotNull() & F.col("status").isNotNull())
-        .distinct()
     )
-    return reports.withColumn("delayed", text.is_delayed("status"))
+    return rows.withColumn("delayed", text.is_delayed("status"))
+
+
+def parsed_reports(raw: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
+    """Distinct reports of :func:`parsed_rows`: one row per six-column tuple, NULLs equal.
+
+    ``t`` and ``delayed`` are functions of the tuple, so they do not widen it.
+    """
+    return parsed_rows(raw, keys).dropDuplicates(list(keys))
 
 
 def quarantine_rejected(raw: DataFrame, junk: Sequence[str] = JUNK_TIMEDETAILS) -> DataFrame:

@@ -19,7 +19,7 @@ DIRECTORY = "line_directory"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return arrivals.parse_payloads(read_table(spark, tables_dir, POLLS))
+    return arrivals.parse_payloads(read_table(spark, tables_dir, POLLS, spread_input=True))
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def arrivals_by_line_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct predicted arrivals per mode and line, joined to the line directory."""
     pairs = _records(spark, tables_dir).filter(F.col("id").isNotNull() & F.col("lineName").isNotNull())
     pairs = pairs.select("id", F.col("lineName").alias("line")).distinct()
-    directory = read_table(spark, tables_dir, DIRECTORY, spread_input=False).select("line", "mode")
+    directory = read_table(spark, tables_dir, DIRECTORY).select("line", "mode")
     joined = enrich.lookup_join(pairs, directory, "line")
     return joined.groupBy("mode", "line").agg(F.count(F.lit(1)).alias("predictions"))
 

@@ -68,7 +68,7 @@ def full_refresh_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _status_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landed = read_table(spark, tables_dir, CSV_FILES)
+    landed = read_table(spark, tables_dir, CSV_FILES, spread_input=True)
     return csv_text.csv_records(landed, STATUS_CSV_HEADER)
 
 
@@ -78,7 +78,7 @@ def read_status_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     Rejected records and per-file rejection counts are written to a new
     quarantine folder; the returned rows are the well-formed records.
     """
-    landed = read_table(spark, tables_dir, CSV_FILES)
+    landed = read_table(spark, tables_dir, CSV_FILES, spread_input=True)
     records, rejected = csv_text.parse_csv_files(landed, STATUS_CSV_HEADER)
     quarantine = fresh_dir(spark, "csv-quarantine")
     files.write_parquet(rejected, f"{quarantine}/records")

@@ -37,8 +37,12 @@ def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.parsed_reports(_raw(spark, tables_dir))
 
 
+def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.parsed_rows(_raw(spark, tables_dir))
+
+
 def _states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return timeline.line_states(_reports(spark, tables_dir))
+    return timeline.line_states(_rows(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- row cleaning
@@ -239,7 +243,7 @@ def delay_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_status_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent reported state of every line."""
-    return timeline.latest_state(_states(spark, tables_dir))
+    return timeline.latest_state(_rows(spark, tables_dir))
 
 
 def hourly_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

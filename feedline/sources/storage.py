@@ -63,7 +63,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_input: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_input: bool = False) -> DataFrame:
     """Read one Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``.
 
     With ``spread_input`` a table that arrives in fewer splits than the
