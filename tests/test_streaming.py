@@ -107,3 +107,19 @@ def test_vehicle_sessions_merge_when_a_late_poll_bridges_them(spark):
     land.land([poll(3, 4, [("a", "v1")])])
     got = arrival_streams.run_vehicle_sessions(land.stream(), work, ckpt).collect()
     assert [(r.session_start.minute, r.session_end.minute, r.polls) for r in got] == [(0, 8, 3)]
+
+
+def test_vehicle_sessions_close_behind_the_watermark(spark):
+    land = Landing(spark, POLL_SCHEMA)
+    land.land([poll(1, 0, [("a", "v1"), ("b", "v2")]), poll(2, 3, [("a", "v1")])])
+    land.land([poll(3, 200, [("c", "v1")])])
+    land.land([poll(4, 205, [("c", "v1")]), poll(4, 205, [("c", "v1")])])
+    work, ckpt = land.dir("work"), land.dir("ckpt")
+    current = arrival_streams.run_vehicle_sessions(land.stream(), work, ckpt, lateness="1 hour")
+    changes = arrival_streams.read_all_versions(spark, f"{work}/session_changes", arrival_streams._SESSION_OUT)
+    closed = {(r.vehicleId, r.session_start.minute) for r in changes.filter("kind = 'closed'").collect()}
+    assert ("v1", 0) in closed and ("v2", 0) in closed
+    sightings = spark.read.parquet(land.path).transform(arrival_streams.arrivals.parse_payloads).select(
+        "vehicleId", "poll_id", "polled_at").distinct()
+    expected = arrival_streams.sessions_of(sightings).collect()
+    assert normalise(current.collect()) == normalise(expected)
