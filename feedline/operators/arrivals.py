@@ -157,3 +157,27 @@ def parse_json_records(df: DataFrame, col: str, schema: T.StructType) -> DataFra
     others = [c for c in df.columns if c != col]
     exploded = df.select(*others, F.explode(F.from_json(F.col(col), T.ArrayType(schema))).alias("_r"))
     return exploded.select(*others, *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
+
+
+def poll_gaps(polls: DataFrame, long_gap_seconds: int = 60) -> DataFrame:
+    """Per endpoint and UTC day: polls, the longest gap between successive polls, long gaps.
+
+    A gap belongs to the day of the later poll; the first poll of a day is
+    compared with the endpoint's last poll of an earlier day. Windows run per
+    endpoint and day, so a partition holds one day of one endpoint's polls;
+    the hand-over between days is a small per-day aggregate.
+    """
+    distinct = polls.select("poll_id", "endpoint", "polled_at").dropDuplicates(["poll_id"]).withColumn(
+        "day", text.utc_date("polled_at"))
+    bounds = distinct.groupBy("endpoint", "day").agg(F.max("polled_at").alias("_last"))
+    carry = bounds.withColumn(
+        "_prev_day_last", F.lag("_last").over(Window.partitionBy("endpoint").orderBy("day"))).drop("_last")
+    w = Window.partitionBy("endpoint", "day").orderBy("polled_at", "poll_id")
+    prev = F.coalesce(F.lag("polled_at").over(w), F.col("_prev_day_last"))
+    gaps = distinct.join(carry, ["endpoint", "day"]).withColumn(
+        "_gap", (F.unix_micros("polled_at") - F.unix_micros(prev)) / F.lit(1_000_000))
+    return gaps.groupBy("endpoint", "day").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.max("_gap").cast("bigint").alias("max_gap_seconds"),
+        F.count_if(F.col("_gap") > long_gap_seconds).alias("long_gaps"),
+    )

@@ -93,3 +93,8 @@ def approx_distinct_vehicles_per_line(spark: SparkSession, tables_dir: str) -> D
     """Estimated distinct vehicles per line name (HyperLogLog++, 1% error)."""
     recs = _records(spark, tables_dir)
     return recs.groupBy("lineName").agg(F.approx_count_distinct("vehicleId", 0.01).alias("vehicles"))
+
+
+def endpoint_poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per endpoint and day: polls, the longest silence between polls, and gaps over a minute."""
+    return arrivals.poll_gaps(read_table(spark, tables_dir, POLLS).select("poll_id", "endpoint", "polled_at"))

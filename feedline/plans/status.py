@@ -322,3 +322,8 @@ def loaded_vs_source_reconciliation(spark: SparkSession, tables_dir: str) -> Dat
         (F.col("source") - F.col("both")).alias("only_source"),
         (F.col("loaded") - F.col("both")).alias("only_loaded"),
     )
+
+
+def disruption_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delayed reports per line and the location their disruption notice names."""
+    return timeline.disruption_locations(_reports(spark, tables_dir))
