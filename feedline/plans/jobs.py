@@ -203,7 +203,9 @@ def sync_to_database(source: DataFrame, store: TableStore, archive: str, work_di
     spark = source.sparkSession
     valid = normalise_sync_rows(source, time_col).filter(F.col(time_col).isNotNull())
     purge_invalid(store, spark, work_dir, time_col)
-    current = store.read(spark).select(*valid.columns)
+    # One read of the mirror after the purge; the emptiness check and the
+    # difference both use this snapshot instead of querying the database again.
+    current = stage(store.read(spark).select(*valid.columns), f"{work_dir}/mirror")
     diff = stage(changes.except_rows(valid, current), f"{work_dir}/difference")
     if current.isEmpty():
         store.overwrite(stage(valid, f"{work_dir}/full"))
