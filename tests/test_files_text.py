@@ -17,6 +17,7 @@ AWKWARD = [
     (1, None, "", "  padded  ", "tab\there", "two\nlines", 'say "hi"'),
     (2, "\\N", '""', "comma, inside", "'", "crlf\r\nend", " "),
     (3, "NULL", "null", "é ü ñ", "\t", "", None),
+    (4, "lone\rreturn", "ends in crlf\r\n", '"', '"starts quoted', "blank\n\nlines", "\\"),
 ]
 SCHEMA = "id bigint, a string, b string, c string, d string, e string, f string"
 
