@@ -4,7 +4,9 @@ Every job materialises its batch once, in a staging folder under the shared
 work root (``work_dir``), before any write to a sink. Writes then read the
 staged rows, so two sinks receive identical rows, a job whose source is its
 own target cannot see its own output, and a lost executor cannot make a
-retried write differ from the first attempt.
+retried write differ from the first attempt. ``work_dir`` is a new folder
+for each run of a batch job; resumable jobs (backfill, streaming loads) keep
+their progress in the ``work_dir`` they are given again. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from feedline.operators import changes, cleaning, ids
 from feedline.operators.cleaning import JUNK_TIMEDETAILS, REPORT_KEYS
 from feedline.sources import files, tables
 from feedline.sources.jdbc import TableStore
-from feedline.sources.storage import path_exists
+from feedline.sources.storage import completed_outputs, new_attempt, path_exists
 
 CURATED_SCHEMA = T.StructType(
     [T.StructField("record_id", T.LongType())]
@@ -84,25 +86,30 @@ def incremental_load(source: DataFrame, target: str, work_dir: str, keys: Sequen
 def load_round(part: DataFrame, target: str, round_dir: str, keys: Sequence[str] = REPORT_KEYS,
                junk: Sequence[str] = JUNK_TIMEDETAILS, at: dt.datetime | None = None,
                target_path: str | None = None) -> None:
-    """One resumable incremental load of ``part`` into ``target``, staged at ``round_dir``.
-
-    A round already marked done is skipped. A round whose batch was staged
-    but not marked done (stopped between staging and marking) is finished
-    from the staged rows, appending only those the target still lacks, so
-    re-running a round never appends a row twice and never loses its batch.
+    """One resumable incremental load of ``part`` into ``target``, staged under ``round_dir``.
+
+    Each attempt stages its batch in a new folder; a ``done`` marker records
+    the attempt whose rows the round appended. A round already marked done
+    is skipped. A round with a completely staged attempt but no marker
+    (stopped between staging and marking) is finished from that attempt,
+    appending only rows the target still lacks. So re-running a round never
+    appends a row twice, never loses its batch, and never deletes anything.
     """
     spark = part.sparkSession
-    batch_dir, done_dir = f"{round_dir}/batch", f"{round_dir}/done"
+    done_dir = f"{round_dir}/done"
     if path_exists(spark, done_dir):
         return
-    if path_exists(spark, f"{batch_dir}/_SUCCESS"):
-        staged = spark.read.parquet(batch_dir)
+    staged_before = completed_outputs(spark, f"{round_dir}/attempt=*")
+    if staged_before:
+        attempt = staged_before[0]
+        staged = spark.read.parquet(attempt)
         _write_target(changes.anti_join_new(staged, spark.table(target), keys), target, target_path)
     else:
+        attempt = new_attempt(round_dir)
         existing = spark.table(target) if tables.table_exists(spark, target) else None
-        staged = stage(new_curated_rows(part, existing, keys, junk, at), batch_dir)
+        staged = stage(new_curated_rows(part, existing, keys, junk, at), attempt)
         _write_target(staged, target, target_path)
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(done_dir)
+    spark.createDataFrame([(attempt,)], "attempt string").write.mode("errorifexists").parquet(done_dir)
 
 
 def batched_backfill(source: DataFrame, target: str, work_dir: str, batch_size: int,
@@ -131,8 +138,15 @@ def batched_backfill(source: DataFrame, target: str, work_dir: str, batch_size:
 
 
 def appended_rows(spark: SparkSession, rounds_dir: str) -> DataFrame:
-    """All rows staged by the rounds under ``rounds_dir``."""
-    return spark.read.schema(CURATED_SCHEMA).parquet(f"{rounds_dir}/*/batch")
+    """All rows appended by the completed rounds under ``rounds_dir``.
+
+    Reads each round's recorded attempt; the list of attempts has one entry
+    per round, so only that small list passes through the driver.
+    """
+    if not path_exists(spark, f"{rounds_dir}/*/done"):
+        return spark.createDataFrame([], CURATED_SCHEMA)
+    attempts = [r.attempt for r in spark.read.parquet(f"{rounds_dir}/*/done").select("attempt").collect()]
+    return spark.read.schema(CURATED_SCHEMA).parquet(*attempts)
 
 
 # ------------------------------------------------------------- refresh, append

@@ -1,6 +1,8 @@
 """File formats: readers, writers and lossless round trips.
 
-Writers replace what is at the target path. Text formats are written and
+Writers never remove existing data on their own: by default they fail if the
+target path exists, and replace it only when the caller passes
+``mode="overwrite"`` (or adds to it with ``mode="append"``). Text formats are written and
 read with one set of options that keeps every value intact: a header line,
 NULL written as a marker distinct from the empty string (which is quoted),
 no trimming of leading or trailing white space, doubled-quote escaping, and
@@ -83,38 +85,38 @@ def scan_delta(spark: SparkSession, path: str) -> DataFrame:
 
 # ------------------------------------------------------------------- writers
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the Parquet dataset at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet at ``path``."""
+    df.write.mode(mode).parquet(path)
 
 
-def write_orc(df: DataFrame, path: str) -> None:
-    """Replace the ORC dataset at ``path``."""
-    df.write.mode("overwrite").orc(path)
+def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as ORC at ``path``."""
+    df.write.mode(mode).orc(path)
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Replace the JSON Lines dataset at ``path``; NULL fields are omitted."""
-    df.write.mode("overwrite").json(path)
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as JSON Lines at ``path``; NULL fields are omitted."""
+    df.write.mode(mode).json(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the header CSV dataset at ``path``, keeping values intact."""
-    df.write.mode("overwrite").options(**LOSSLESS_TEXT_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as header CSV at ``path``, keeping values intact."""
+    df.write.mode(mode).options(**LOSSLESS_TEXT_OPTIONS).csv(path)
 
 
-def write_tsv(df: DataFrame, path: str) -> None:
-    """Replace the tab-separated dataset at ``path``, with a header line."""
-    df.write.mode("overwrite").options(**LOSSLESS_TEXT_OPTIONS, sep="\t").csv(path)
+def write_tsv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as tab-separated text with a header line at ``path``."""
+    df.write.mode(mode).options(**LOSSLESS_TEXT_OPTIONS, sep="\t").csv(path)
 
 
-def write_delta(df: DataFrame, path: str) -> None:
-    """Replace the Delta table at ``path`` (needs the Delta connector).
+def write_delta(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a Delta table at ``path`` (needs the Delta connector).
 
     Fails with :class:`ConnectorMissing` without writing anything else.
     """
     try:
-        df.write.format("delta").mode("overwrite").save(path)
+        df.write.format("delta").mode(mode).save(path)
     except Exception as exc:
         if _is_missing_source(exc):
             raise _delta_missing(exc) from exc
@@ -135,11 +137,11 @@ def _delta_missing(exc: Exception) -> ConnectorMissing:
 
 # -------------------------------------------------------------- round trips
 
-def write_format(df: DataFrame, fmt: str, path: str) -> None:
-    """Replace ``path`` with ``df`` written in ``fmt``."""
+def write_format(df: DataFrame, fmt: str, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` in ``fmt`` at ``path``."""
     writers = {"parquet": write_parquet, "orc": write_orc, "json": write_json,
                "tsv": write_tsv, "csv": write_csv, "delta": write_delta}
-    writers[fmt](df, path)
+    writers[fmt](df, path, mode)
 
 
 def read_format(spark: SparkSession, fmt: str, path: str, schema: T.StructType) -> DataFrame:
@@ -161,13 +163,16 @@ def read_format(spark: SparkSession, fmt: str, path: str, schema: T.StructType)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def round_trip(df: DataFrame, fmt: str, path: str) -> DataFrame:
-    """Write ``df`` as ``fmt`` to ``path`` (replacing it) and read it back."""
-    write_format(df, fmt, path)
+def round_trip(df: DataFrame, fmt: str, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as ``fmt`` to ``path`` and read it back with ``df``'s schema.
+
+    Pass ``mode="overwrite"`` to replace an earlier round trip at ``path``.
+    """
+    write_format(df, fmt, path, mode)
     return read_format(df.sparkSession, fmt, path, df.schema)
 
 
 def write_and_read_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Persist ``df`` as Parquet at ``path`` and return the stored rows."""
+    """Persist ``df`` as Parquet at a new ``path`` and return the stored rows."""
     write_parquet(df, path)
     return scan_parquet(df.sparkSession, path)

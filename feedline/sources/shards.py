@@ -106,7 +106,7 @@ def publish_shards(records: DataFrame, client_factory: Callable[[], ShardClient]
     """Send ``(PartitionKey, Data)`` rows from the executors and return their outcomes.
 
     Runs as one Spark job: each task opens one client, sends its rows and
-    writes one outcome per record to ``log_path`` (Parquet). Records that
+    writes one outcome per record to ``log_path`` (Parquet, a new folder). Records that
     failed ``max_attempts`` times have ``delivered = false``.
     """
     if batch_size > MAX_BATCH_RECORDS or batch_size < 1:
@@ -124,7 +124,7 @@ def publish_shards(records: DataFrame, client_factory: Callable[[], ShardClient]
             yield _frame(_send_all(client, stream, rows, batch_size, max_attempts, backoff_seconds))
 
     outcomes = records.select("PartitionKey", "Data").mapInPandas(send, OUTCOME_SCHEMA)
-    outcomes.write.mode("overwrite").parquet(log_path)
+    outcomes.write.mode("errorifexists").parquet(log_path)
     return records.sparkSession.read.parquet(log_path)
 
 

@@ -98,3 +98,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return False
         raise
+
+
+def completed_outputs(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that hold committed output files.
+
+    A Spark write publishes its files only when the job commits (until then
+    they sit in a hidden ``_temporary`` folder, which listings skip), and an
+    empty result still commits one file, so a folder with visible files is a
+    completed write.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        found = spark.read.format("text").load(pattern.rstrip("/")).inputFiles()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return []
+        raise
+    return sorted({f.rsplit("/", 1)[0] for f in found})
+
+
+def new_attempt(parent: str) -> str:
+    """A new, unused folder under ``parent`` for one attempt at writing an output."""
+    return f"{parent.rstrip('/')}/attempt=a{uuid.uuid4().hex[:16]}"

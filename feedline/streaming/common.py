@@ -3,8 +3,9 @@
 Landed tables are read with the file stream source, which tracks the files
 it has processed in its checkpoint; a restart from the same checkpoint reads
 only new files. Jobs that keep their result as a table write each micro-batch
-under ``<root>/batch=<id>`` with ``overwrite``: a micro-batch replayed after
-a failure rewrites the same folder, so a restart never counts anything twice.
+to a new attempt folder under ``<root>/batch=<id>/``; readers take exactly one
+attempt per batch, so a micro-batch replayed after a failure is never counted
+twice and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedline.sources.storage import new_attempt
+
 
 def landed_table_path(tables_dir: str, name: str) -> str:
     """Streaming path of table ``name``: its folder, or its single Parquet file as a one-file glob."""
@@ -44,14 +47,21 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+    """Write one micro-batch's output to a new attempt folder of that batch."""
+    df.write.mode("errorifexists").parquet(new_attempt(f"{root}/batch={batch_id}"))
 
 
 def read_all_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every micro-batch output under ``root``, with its ``batch`` number."""
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-    return spark.read.schema(with_batch).option("basePath", root).parquet(f"{root}/batch=*")
+    """Every micro-batch output under ``root``, with its ``batch`` number.
+
+    When a batch was written more than once (a replay), one attempt is taken:
+    the first in name order.
+    """
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType()),
+                                                     T.StructField("attempt", T.StringType())])
+    versions = spark.read.schema(with_batch).option("basePath", root).parquet(f"{root}/batch=*/attempt=*")
+    chosen = versions.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return versions.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def read_latest_version(spark: SparkSession, root: str, schema: T.StructType,

@@ -30,11 +30,14 @@ def test_round_trip_keeps_every_value(spark, fmt):
     assert normalise(back.collect()) == normalise(df.collect())
 
 
-def test_round_trip_replaces_earlier_output(spark):
+def test_round_trip_keeps_existing_output_unless_told_to_replace_it(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
     df = spark.createDataFrame(AWKWARD, SCHEMA)
     files.round_trip(df, "tsv", path)
-    assert files.round_trip(df.limit(1), "tsv", path).count() == 1
+    with pytest.raises(Exception):
+        files.round_trip(df.limit(1), "tsv", path)
+    assert files.read_format(spark, "tsv", path, df.schema).count() == len(AWKWARD)
+    assert files.round_trip(df.limit(1), "tsv", path, mode="overwrite").count() == 1
 
 
 def test_delta_without_connector_fails_clearly_and_writes_nothing(spark):

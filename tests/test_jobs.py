@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import shutil
 import tempfile
 import uuid
 
@@ -84,13 +86,13 @@ def test_backfill_equals_one_load_and_resumes(spark):
 def test_load_round_finishes_a_staged_round_without_duplicates(spark):
     raw, work, target = raw_rows(spark, ROWS), scratch(), name("resume")
     jobs.load_round(raw, target, work + "/r0", at=AT)
-    spark.read.parquet(work + "/r0/batch")  # staged batch exists
+    assert len(glob.glob(work + "/r0/attempt=*/_SUCCESS")) == 1
     # Simulate a stop after the append but before the round was marked done.
-    import shutil
-
     shutil.rmtree(work + "/r0/done")
     jobs.load_round(raw, target, work + "/r0", at=AT)
     assert spark.table(target).count() == 3
+    assert len(glob.glob(work + "/r0/attempt=*/_SUCCESS")) == 1
+    assert jobs.appended_rows(spark, work).count() == 3
 
 
 def test_full_refresh_replaces_rows_and_keeps_junk_filter(spark):
