@@ -18,17 +18,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from feedline.sources.storage import new_attempt
 
 
+# Default cap on landed files per micro-batch.
+MAX_FILES_PER_TRIGGER = 64
+
+
 def landed_table_path(tables_dir: str, name: str) -> str:
     """Streaming path of table ``name``: its folder, or its single Parquet file as a one-file glob."""
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def read_landed(spark: SparkSession, path: str, schema: T.StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """A streaming DataFrame over Parquet files landing at ``path`` (folder or glob).
 
     ``max_files_per_trigger`` bounds the size of a micro-batch, and with it
-    the rows any one group of a stateful operator sees at once.
+    the rows any one group of a stateful operator sees at once, also when a
+    stream starts on a large backlog; ``None`` takes everything available.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
