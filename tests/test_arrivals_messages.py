@@ -93,3 +93,26 @@ def test_delay_quantiles_are_within_one_percent_rank(spark, data_root):
             ranks = [i + 1 for i, d in enumerate(ds) if d == v]
             slack = max(1, 0.01 * n)
             assert ranks and min(abs(r - q * n) for r in ranks) <= slack + 1
+
+
+def test_generic_json_records_keep_other_columns(spark):
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([(1, '[{"a": "x", "b": 2}, {"a": "y"}]'), (2, '{"a": "z", "b": "no"}'), (3, "[]"),
+                                (4, "oops")], "k int, j string")
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.LongType())])
+    got = arrivals.parse_json_records(df, "j", schema).collect()
+    assert normalise(got) == normalise([(1, "x", 2), (1, "y", None), (2, "z", None)])
+
+
+def test_publish_files_appends_messages(spark):
+    import tempfile
+
+    from feedline.sources import topics
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/topic"
+    df = spark.createDataFrame([(7, "a")], "id bigint, x string")
+    for _ in range(2):
+        topics.publish_files(messages.encode_messages(df, "id"), path)
+    back = spark.read.schema("key string, value string").json(path).collect()
+    assert [(r.key, json.loads(r.value)) for r in back] == [("7", {"id": 7, "x": "a"})] * 2
