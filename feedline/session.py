@@ -32,3 +32,16 @@ def apply_adaptive_settings(spark: SparkSession, advisory_partition_bytes: int =
     """Set :func:`adaptive_settings` on a running session (all are runtime SQL settings)."""
     for key, value in adaptive_settings(advisory_partition_bytes).items():
         spark.conf.set(key, value)
+
+
+def streaming_settings() -> dict[str, str]:
+    """Settings for the stateful streaming jobs: state kept in RocksDB on local disk.
+
+    Checkpointed incrementally, so large state (such as the exact report
+    deduplication of the hourly delay windows) is not held on the JVM heap.
+    """
+    return {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
