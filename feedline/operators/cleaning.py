@@ -117,8 +117,17 @@ def rejection_rule(route: str | Column = "route", timedetails: str | Column = "t
 
 
 def filter_loadable(df: DataFrame, junk: Sequence[str] = JUNK_TIMEDETAILS) -> DataFrame:
-    """Keep quote-stripped rows that pass every rejection rule."""
-    return df.filter(rejection_rule(junk=junk).isNull())
+    """Keep quote-stripped rows that pass every rejection rule.
+
+    Written as a conjunction rather than through :func:`rejection_rule`.
+    Callers reading Parquet should check NULLs on the raw columns first (as
+    :func:`clean_reports` does), so those checks reach the scan as pushed filters.
+    """
+    t = F.col("timedetails")
+    return df.filter(
+        F.col("route").isNotNull() & t.isNotNull() & ~text.is_blank(t)
+        & ~text.contains_ignore_case(t, "timedetails") & ~t.isin(list(junk))
+    )
 
 
 def clean_reports(raw: DataFrame, junk: Sequence[str] = JUNK_TIMEDETAILS,
@@ -131,7 +140,8 @@ def clean_reports(raw: DataFrame, junk: Sequence[str] = JUNK_TIMEDETAILS,
     before anything is shuffled, so a report landed many times costs little.
     """
     return (
-        raw.transform(strip_quotes)
+        raw.transform(require_not_null, ["route", "timedetails"])
+        .transform(strip_quotes)
         .transform(filter_loadable, junk=junk)
         .transform(recode_status)
         .select(*keys)
@@ -147,7 +157,8 @@ def parsed_rows(raw: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
     is not recoded and ``line`` is kept as stored.
     """
     rows = (
-        raw.transform(strip_quotes)
+        raw.transform(require_not_null, ["timedetails", "line", "status"])
+        .transform(strip_quotes)
         .select(*keys)
         .withColumn("t", text.parse_report_time("timedetails"))
         .filter(F.col("t").isNotNull() & F.col("line").isNotNull() & F.col("status").isNotNull())
