@@ -59,7 +59,7 @@ def test_unique_ids(spark):
     assert ids.assign_unique_ids(df).agg(F.min("uid")).first()[0] >= 0
 
 
-def test_broadcast_add_and_salted_join_agree(spark):
+def test_broadcast_add_and_salted_join_agree(spark, capsys):
     pairs = spark.createDataFrame([("A", 10), ("B", 20), ("C", 30), ("Z", 5), ("A", 10)], "key string, value bigint")
     lookup = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "key string, add bigint")
     added = enrich.broadcast_add(pairs, "key", "value", lookup, "key", "add", "out").select("key", "out")
@@ -67,7 +67,8 @@ def test_broadcast_add_and_salted_join_agree(spark):
     joined = enrich.lookup_join(pairs, lookup, "key")
     salted = enrich.lookup_join(pairs, lookup, "key", max_broadcast_rows=0, salts=4)
     assert normalise(joined.collect()) == normalise(salted.select(*joined.columns).collect())
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    joined.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
 
 
 def test_map_with_lookup_matches_broadcast_add(spark):
@@ -78,3 +79,14 @@ def test_map_with_lookup_matches_broadcast_add(spark):
     got = enrich.map_with_lookup(df, lookups.adjust_delay, {"A": 1, "B": 2}, ["line", "delay_time"], schema,
                                  passthrough=["id"]).collect()
     assert normalise(got) == normalise([(1, "A", 11), (2, "Z", 5), (3, None, 7), (4, "A", None), (5, "B", None)])
+
+
+def test_dense_ids_number_rows_inside_blocks(spark, capsys):
+    df = spark.range(2000).selectExpr("cast(id % 97 as string) AS k", "id")
+    ids.assign_dense_ids(df, ["k", "id"], num_blocks=4).explain()
+    plan = capsys.readouterr().out
+    # Rows are numbered in windows partitioned by block; the only window
+    # without a partition runs over the per-block counts (one row per block).
+    assert "windowspecdefinition(_block" in plan
+    unpartitioned = [line for line in plan.splitlines() if "Window [" in line and "windowspecdefinition(_block" not in line]
+    assert all("_n" in line for line in unpartitioned)
