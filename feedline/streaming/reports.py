@@ -23,6 +23,7 @@ from feedline.operators.cleaning import REPORT_KEYS
 from feedline.plans import jobs
 from feedline.sources import csv_text, files
 from feedline.sources.executor import ship_by_value
+from feedline.sources.storage import new_attempt
 from feedline.streaming.common import read_latest_version, run_available, write_version
 
 ship_by_value(__name__)
@@ -156,7 +157,7 @@ def csv_files_to_curated(landed: DataFrame, target: str, work_dir: str, checkpoi
 
     def load(batch: DataFrame, batch_id: int) -> None:
         records, rejected = csv_text.parse_csv_files(batch, header)
-        files.write_parquet(rejected, f"{quarantine}/batch={batch_id}")
+        files.write_parquet(rejected, new_attempt(f"{quarantine}/batch={batch_id}"))
         reports = records.select(*[F.col(src).alias(dst) for src, dst in CSV_TO_REPORT.items()])
         jobs.load_round(reports, target, f"{rounds}/{batch_id}", target_path=target_path)
 
