@@ -156,10 +156,19 @@ def csv_files_to_curated(landed: DataFrame, target: str, work_dir: str, checkpoi
     rounds, quarantine = f"{work_dir}/rounds", f"{work_dir}/quarantine"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        records, rejected = csv_text.parse_csv_files(batch, header)
-        files.write_parquet(rejected, new_attempt(f"{quarantine}/batch={batch_id}"))
-        reports = records.select(*[F.col(src).alias(dst) for src, dst in CSV_TO_REPORT.items()])
-        jobs.load_round(reports, target, f"{rounds}/{batch_id}", target_path=target_path)
+        # Parsed once, used by two outputs; the cache only saves work, each
+        # output is still written from its own plan if a cached block is lost.
+        parsed = csv_text.csv_records(batch, header).persist()
+        try:
+            good = parsed.filter(F.col("n_fields") == len(header))
+            rejected = parsed.filter(F.col("n_fields") != len(header)).select(
+                "file_id", "position", "record", F.col("n_fields").alias("fields"))
+            files.write_parquet(rejected, new_attempt(f"{quarantine}/batch={batch_id}"))
+            named = {name: F.get("fields", i) for i, name in enumerate(header)}
+            reports = good.select(*[named[src].alias(dst) for src, dst in CSV_TO_REPORT.items()])
+            jobs.load_round(reports, target, f"{rounds}/{batch_id}", target_path=target_path)
+        finally:
+            parsed.unpersist()
 
     run_available(landed.writeStream.foreachBatch(load), checkpoint)
     spark: SparkSession = landed.sparkSession

@@ -123,3 +123,32 @@ def test_vehicle_sessions_close_behind_the_watermark(spark):
         "vehicleId", "poll_id", "polled_at").distinct()
     expected = arrival_streams.sessions_of(sightings).collect()
     assert normalise(current.collect()) == normalise(expected)
+
+
+def test_csv_stream_loads_the_clean_reports_of_all_files(spark, data_root):
+    import os
+
+    from feedline.operators import cleaning
+    from feedline.plans import loads, streams
+
+    tables = os.path.join(data_root, "odd")
+    got = streams.stream_csv_files_to_curated(spark, tables)
+    records = loads.read_status_csv_files(spark, tables).selectExpr(
+        "TimeDetails AS timedetails", "Line AS line", "Status AS status", "Reason AS reason",
+        "DelayTime AS delay_time", "Route AS route")
+    expected = cleaning.clean_reports(records).collect()
+    assert normalise(got.select(*cleaning.REPORT_KEYS).collect()) == normalise(expected)
+    assert got.agg({"record_id": "min"}).first()[0] >= 1
+    assert got.select("record_id").distinct().count() == got.count()
+
+
+def test_topic_stream_publishes_what_the_batch_encoding_gives(spark, data_root):
+    import os
+
+    from feedline.plans import arrivals, streams
+
+    tables = os.path.join(data_root, "odd")
+    published = streams.arrivals_to_topic(spark, tables).collect()
+    batch = arrivals.encode_arrival_messages(spark, tables).collect()
+    assert normalise([(m.key, json.dumps(json.loads(m.value), sort_keys=True)) for m in published]) == normalise(
+        [(m.key, json.dumps(json.loads(m.value), sort_keys=True)) for m in batch])
