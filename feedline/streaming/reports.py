@@ -72,12 +72,16 @@ def line_delay_windows(raw: DataFrame, window: str = "1 hour", watermark: str |
 
 
 def run_line_delay_windows(raw: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """Run :func:`line_delay_windows` over what has landed; return the current windows."""
+    """Run :func:`line_delay_windows` over what has landed; return the current windows.
+
+    In update mode each micro-batch writes only the windows it changed; the
+    current value of a window is its newest version.
+    """
     windows = line_delay_windows(raw)
-    writer = windows.writeStream.outputMode("complete").foreachBatch(
+    writer = windows.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: write_version(df, out_root, batch_id))
     run_available(writer, checkpoint)
-    return read_latest_version(raw.sparkSession, out_root, WINDOW_SCHEMA)
+    return read_latest_version(raw.sparkSession, out_root, WINDOW_SCHEMA, ["line", "window_start"])
 
 
 # --------------------------------------------------------------- delay alerts
