@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^,"\r\n]*)'
 # One record: fields separated by commas, up to the end of its line.
 _RECORD = _FIELD + r"(?:," + _FIELD + r")*"
-# Each field of one record, without its leading comma.
-_FIELD_IN_RECORD = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,"]*)'
+# A comma outside quotes: an even number of quotes follows it in the record.
+_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 BOM = "\ufeff"
 
@@ -35,9 +35,13 @@ def records_of(content: str | Column) -> Column:
 
 
 def raw_fields_of(record: str | Column) -> Column:
-    """The fields of one record as written (quotes still on quoted fields)."""
+    """The fields of one record as written (quotes still on quoted fields).
+
+    The record is split at commas outside quotes; empty fields, trailing
+    ones included, are kept.
+    """
     col = F.col(record) if isinstance(record, str) else record
-    return F.regexp_extract_all(col, F.lit(_FIELD_IN_RECORD), F.lit(1))
+    return F.split(col, _SEPARATOR, -1)
 
 
 def field_value(raw: Column) -> Column:

@@ -45,3 +45,49 @@ def test_prior_max_matches_a_running_maximum(spark, values, parts):
         expected[i] = best
         best = v if best is None else max(best, v)
     assert got == expected
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\'\n\r\té')), max_size=8)
+
+
+@SLOW
+@given(records=st.lists(st.lists(FIELD, min_size=1, max_size=9), min_size=1, max_size=25),
+       crlf=st.booleans(), bom=st.booleans())
+def test_csv_text_parser_matches_python_csv(spark, records, crlf, bom):
+    import csv
+    import io
+
+    from feedline.sources import csv_text
+
+    header = ["A", "B", "C"]
+    out = io.StringIO(newline="")
+    writer = csv.writer(out, lineterminator="\r\n" if crlf else "\n")
+    writer.writerow(header)
+    writer.writerows(records)
+    content = ("﻿" if bom else "") + out.getvalue()
+    files_df = spark.createDataFrame([(1, content)], "file_id bigint, content string")
+    got = csv_text.csv_records(files_df, header).collect()
+    # A blank line is no record; a line holding one quoted empty field is one.
+    expected = [r for r in csv.reader(io.StringIO(content.lstrip("﻿"), newline="")) if r and r != header]
+    assert [["" if v is None else v for v in r.fields] for r in got] == expected
+
+
+@SLOW
+@given(day=st.integers(0, 35), month=st.integers(0, 14), year=st.integers(1999, 2031), hour=st.integers(0, 26),
+       minute=st.integers(0, 61), pad=st.booleans(), suffix=st.sampled_from(["", ":00", " ", "x"]))
+def test_report_time_parse_matches_strptime(spark, day, month, year, hour, minute, pad, suffix):
+    import datetime as dt
+    import re
+
+    from feedline.functions import text
+
+    fmt = "{:02d}/{:02d}/{:04d} {:02d}:{:02d}" if pad else "{}/{}/{} {}:{}"
+    value = fmt.format(day, month, year, hour, minute) + suffix
+    try:
+        expected = dt.datetime.strptime(value, "%d/%m/%Y %H:%M")
+        if not re.fullmatch(r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}", value):
+            expected = None
+    except ValueError:
+        expected = None
+    got = spark.createDataFrame([(value,)], "v string").select(text.parse_report_time("v")).first()[0]
+    assert got == expected
