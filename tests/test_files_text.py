@@ -93,3 +93,25 @@ def test_shard_records_pad_missing_fields(spark):
 
     assert json.loads(out["7"]) == {"Record_id": "7", "TimeDetails": "t", "Line": "L", "Status": "", "Reason": ""}
     assert json.loads(out["8"])["Reason"] == "R"
+
+
+def test_landed_files_parse_like_python_csv(spark, data_root):
+    import duckdb
+
+    tables = os.path.join(data_root, "odd")
+    contents = {fid: text for fid, text in duckdb.sql(
+        f"SELECT file_id, content FROM read_parquet('{tables}/status_csv_files.parquet')").fetchall()}
+    expected = []
+    for fid, content in contents.items():
+        for rec in csv.reader(io.StringIO(content.lstrip("﻿"), newline="")):
+            if rec and rec != list(loads.STATUS_CSV_HEADER) and len(rec) == 7:
+                expected.append((fid, *rec))
+    got = [(r[0], *("" if v is None else v for v in r[1:])) for r in loads.read_status_csv_files(spark, tables).collect()]
+    assert normalise(got) == normalise(expected)
+
+
+def test_retried_publishing_delivers_every_record_once(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    retried = loads.publish_shards_with_retry(spark, tables).collect()
+    plain = loads.replay_csv_to_shards(spark, tables).collect()
+    assert normalise(retried) == normalise(plain)
