@@ -91,3 +91,36 @@ def test_report_time_parse_matches_strptime(spark, day, month, year, hour, minut
         expected = None
     got = spark.createDataFrame([(value,)], "v string").select(text.parse_report_time("v")).first()[0]
     assert got == expected
+
+
+# Made-up pools of dirty landed values: quotes, header text, DDL fragments, blanks, NULLs.
+TIMES = [None, "", "  ", "\t", "timedetails", '"TimeDetails"', "id int", "LINES TERMINATED BY \n",
+         "01/01/2024 08:00", '""01/01/2024 08:00\'', "1/1/2024 8:00", "'timedetails String'"]
+ROUTES = [None, "", "Northbound", '"Northbound"', "'", "Inner Loop'"]
+STATUSES = [None, "Good Service", "'Good Service'", "good service", "Minor Delays", '""Severe Delays"']
+OTHERS = [None, "", "N/A", "'x'", "5"]
+
+
+@SLOW
+@given(rows=st.lists(st.tuples(st.sampled_from(TIMES), st.sampled_from([None, "Cobalt", " Amber"]),
+                               st.sampled_from(STATUSES), st.sampled_from(OTHERS), st.sampled_from(OTHERS),
+                               st.sampled_from(ROUTES)), min_size=1, max_size=60))
+def test_clean_reports_match_a_python_cleaner(spark, rows):
+    from feedline.operators import cleaning
+
+    def strip(v):
+        return None if v is None else v.strip("'\"")
+
+    junk = set(cleaning.JUNK_TIMEDETAILS)
+    expected = set()
+    for t, line, status, reason, delay, route in rows:
+        t, status, reason, delay, route = map(strip, (t, status, reason, delay, route))
+        if route is None or t is None or t.strip(" ") == "" or "timedetails" in t.lower() or t in junk:
+            continue
+        status = status if status in (None, "Good Service") else "Delay"
+        expected.add((t, line, status, reason, delay, route))
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                               "id bigint, timedetails string, line string, status string, reason string, "
+                               "delay_time string, route string")
+    got = cleaning.clean_reports(df).collect()
+    assert normalise(got) == normalise(sorted(expected, key=repr))
