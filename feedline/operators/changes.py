@@ -110,3 +110,26 @@ def load_decision(source: DataFrame, target: DataFrame, keys: Sequence[str] | No
         .when(F.col("new_rows") > 0, F.lit("append"))
         .otherwise(F.lit("none")),
     )
+
+
+def distinct_absent(incoming: DataFrame, existing: DataFrame | None, keys: Sequence[str],
+                    null_safe: bool = True) -> DataFrame:
+    """Distinct ``keys`` tuples of ``incoming`` that ``existing`` does not hold.
+
+    Both sides are tagged and grouped on ``keys`` in one aggregation, which
+    deduplicates the incoming rows, combines repeats on the map side and
+    shuffles each side once, instead of deduplicating each side and then
+    shuffling both again for a join. Grouping treats NULLs as equal; with
+    ``null_safe=False`` a tuple with a NULL part counts as absent even when
+    the target holds it, as under plain SQL equality.
+    """
+    keys = list(keys)
+    tagged = incoming.select(*keys, F.lit(1).alias("_in"), F.lit(0).alias("_held"))
+    if existing is not None:
+        tagged = tagged.unionByName(existing.select(*keys, F.lit(0).alias("_in"), F.lit(1).alias("_held")))
+    groups = tagged.groupBy(*keys).agg(F.max("_in").alias("_in"), F.max("_held").alias("_held"))
+    absent = F.col("_held") == 0
+    if not null_safe:
+        for k in keys:
+            absent = absent | F.col(k).isNull()
+    return groups.filter((F.col("_in") == 1) & absent).select(*keys)

@@ -130,14 +130,12 @@ def filter_loadable(df: DataFrame, junk: Sequence[str] = JUNK_TIMEDETAILS) -> Da
     )
 
 
-def clean_reports(raw: DataFrame, junk: Sequence[str] = JUNK_TIMEDETAILS,
-                  keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
-    """Landed rows to distinct loadable reports.
+def clean_rows(raw: DataFrame, junk: Sequence[str] = JUNK_TIMEDETAILS,
+               keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
+    """Landed rows cleaned into loadable reports, repeats kept.
 
-    Strip quote runs, drop rows failing a rejection rule, recode the status
-    and keep one row per six-column tuple (NULLs equal). Deduplication is a
-    hash aggregate whose partial, map-side step collapses repeated reports
-    before anything is shuffled, so a report landed many times costs little.
+    Strip quote runs, drop rows failing a rejection rule and recode the
+    status; only the report columns are kept.
     """
     return (
         raw.transform(require_not_null, ["route", "timedetails"])
@@ -145,10 +143,20 @@ def clean_reports(raw: DataFrame, junk: Sequence[str] = JUNK_TIMEDETAILS,
         .transform(filter_loadable, junk=junk)
         .transform(recode_status)
         .select(*keys)
-        .distinct()
     )
 
 
+def clean_reports(raw: DataFrame, junk: Sequence[str] = JUNK_TIMEDETAILS,
+                  keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
+    """Landed rows to distinct loadable reports: :func:`clean_rows`, one row per tuple.
+
+    Deduplication is a hash aggregate whose partial, map-side step collapses
+    repeated reports before anything is shuffled, so a report landed many
+    times costs little. NULLs compare equal.
+    """
+    return clean_rows(raw, junk, keys).distinct()
+
+
 def parsed_rows(raw: DataFrame, keys: Sequence[str] = REPORT_KEYS) -> DataFrame:
     """Quote-stripped landed rows whose time parses strictly, repeats kept.
 

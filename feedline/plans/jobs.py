@@ -60,8 +60,7 @@ def new_curated_rows(source: DataFrame, target: DataFrame | None, keys: Sequence
     ``target=None`` stands for a missing table. Ids are dense, in ascending
     key order (NULLs first, binary string order).
     """
-    clean = cleaning.clean_reports(source, junk, keys)
-    new = changes.anti_join_new(clean, target, keys, null_safe=True)
+    new = changes.distinct_absent(cleaning.clean_rows(source, junk, keys), target, keys, null_safe=True)
     start = changes.high_water_mark_value(target)
     numbered = ids.assign_dense_ids(new, list(keys), start_after=start)
     return stamp_ingestion(numbered, at).select(*CURATED_COLUMNS)

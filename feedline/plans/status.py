@@ -156,8 +156,8 @@ def duplicate_report_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------- incremental checks
 
 def _new_reports(spark: SparkSession, tables_dir: str, null_safe: bool) -> DataFrame:
-    incoming = cleaning.clean_reports(_raw(spark, tables_dir))
-    return changes.anti_join_new(incoming, _loaded(spark, tables_dir), REPORT_KEYS, null_safe=null_safe)
+    incoming = cleaning.clean_rows(_raw(spark, tables_dir))
+    return changes.distinct_absent(incoming, _loaded(spark, tables_dir), REPORT_KEYS, null_safe=null_safe)
 
 
 def anti_join_new_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
