@@ -64,8 +64,9 @@ def except_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """Distinct rows of ``source`` equal to no row of ``target`` (whole rows, NULLs equal).
 
     Columns of ``target`` are matched to ``source`` by name, not position.
+    Computed as one tagged aggregation over both sides (see :func:`distinct_absent`).
     """
-    return source.subtract(target.select(*source.columns))
+    return distinct_absent(source, target.select(*source.columns), source.columns)
 
 
 def high_water_mark(df: DataFrame, id_col: str = "record_id",
