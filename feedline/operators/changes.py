@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
@@ -18,17 +19,22 @@ def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None =
 
     Without ``order_by`` the surviving row is arbitrary. With ``order_by``
     the survivor is the row with the smallest ``order_by`` values; it is
-    found with a ``min`` over a struct, which aggregates partially on each
-    map task instead of sorting whole groups, so a key holding a large share
-    of the rows does not land on one task unreduced.
+    found with ``min``/``min_by`` (a hash aggregate when the other columns
+    are fixed-width) or a ``min`` over a struct, all of which aggregate
+    partially on each map task instead of sorting whole groups, so a key
+    holding a large share of the rows does not land on one task unreduced.
     """
     keys = list(keys)
     if not order_by:
         return df.dropDuplicates(keys)
     order_by = list(order_by)
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    if len(order_by) == 1 and not rest:
-        picked = df.groupBy(*keys).agg(F.min(order_by[0]).alias(order_by[0]))
+    fixed_width = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    if len(order_by) == 1 and all(isinstance(df.schema[c].dataType, fixed_width) for c in rest):
+        # min and min_by over fixed-width values run as a hash aggregate.
+        first = order_by[0]
+        picked = df.groupBy(*keys).agg(
+            F.min(first).alias(first), *[F.min_by(c, first).alias(c) for c in rest])
         return picked.select(*df.columns)
     first = F.min(F.struct(*[F.col(c) for c in order_by + rest])).alias("_first")
     picked = df.groupBy(*keys).agg(first)
