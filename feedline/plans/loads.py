@@ -75,14 +75,16 @@ def _status_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_status_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the landed status CSV files; records of the wrong shape are quarantined.
 
-    Rejected records and per-file rejection counts are written to a new
-    quarantine folder; the returned rows are the well-formed records.
+    The files are parsed once into a staging folder; rejected records and
+    per-file rejection counts are written from it to a new quarantine folder,
+    and the returned rows are its well-formed records.
     """
     landed = read_table(spark, tables_dir, CSV_FILES, spread_input=True)
-    records, rejected = csv_text.parse_csv_files(landed, STATUS_CSV_HEADER)
-    quarantine = fresh_dir(spark, "csv-quarantine")
-    files.write_parquet(rejected, f"{quarantine}/records")
-    files.write_parquet(csv_text.rejected_per_file(rejected), f"{quarantine}/per_file")
+    work = fresh_dir(spark, "csv-files")
+    parsed = files.write_and_read_parquet(csv_text.csv_records(landed, STATUS_CSV_HEADER), f"{work}/parsed")
+    records, rejected = csv_text.split_by_shape(parsed, STATUS_CSV_HEADER)
+    files.write_parquet(rejected, f"{work}/quarantine/records")
+    files.write_parquet(csv_text.rejected_per_file(rejected), f"{work}/quarantine/per_file")
     return records
 
 

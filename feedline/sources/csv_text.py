@@ -77,8 +77,13 @@ def parse_csv_files(files: DataFrame, header: Sequence[str], content: str = "con
     ``len(header)`` fields. ``rejected`` has the ``keep`` columns, the
     record's position in its file, its text and its field count.
     """
+    return split_by_shape(csv_records(files, header, content, keep), header, keep)
+
+
+def split_by_shape(recs: DataFrame, header: Sequence[str],
+                   keep: Sequence[str] = ("file_id",)) -> tuple[DataFrame, DataFrame]:
+    """Split :func:`csv_records` output into records of the header's shape and the rest."""
     header = list(header)
-    recs = csv_records(files, header, content, keep)
     good = recs.filter(F.col("n_fields") == len(header))
     records = good.select(*keep, *[F.get("fields", i).alias(name) for i, name in enumerate(header)])
     rejected = recs.filter(F.col("n_fields") != len(header)).select(
