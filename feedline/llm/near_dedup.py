@@ -85,27 +85,21 @@ def _sketch_batches(size: int):
 
 def _sketch(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     sets = shingle_sets(batch.column("text"), size)
-    signatures = np.array([signature(s) for s in sets], dtype=np.uint32).reshape(len(sets), BANDS, BAND_ROWS)
-    bands = np.repeat(W.random_words(BANDS, 17)[None, :], len(sets), axis=0)
-    for k in range(BAND_ROWS):
-        bands = W.mix(bands ^ signatures[:, :, k])
+    signatures = np.array([signature(s) for s in sets], dtype=np.uint32).reshape(len(sets), 2 * PERMUTATIONS)
     full = np.array([len(s) for s in sets], dtype=np.int64)
     same = np.array([[W.mix(s ^ np.uint64(c)).sum(dtype=np.uint64) for c in (1, 2)] for s in sets],
                     dtype=np.uint64).reshape(-1, 2).view(np.int64)
-    offsets = np.concatenate([[0], np.cumsum(np.where(full > 0, BANDS, 0))]).astype(np.int32)
-    low_bits = signatures.astype(np.uint8).reshape(len(sets), -1)
     return pa.RecordBatch.from_arrays([
         batch.column("doc_id"), pa.array(full), pa.array(same[:, 0]), pa.array(same[:, 1]),
-        pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands[full > 0].view(np.int64).ravel())),
-        pa.array([r.tobytes() for r in low_bits], type=pa.binary()),
-    ], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "low_bits"])
+        pa.array([r.tobytes() for r in signatures.astype(np.uint8)], type=pa.binary()),
+    ], names=["doc_id", "n_shingles", "set_a", "set_b", "low_bits"])
 
 
 def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document: set size, a 128-bit name of the whole set, band keys, one byte per signature value."""
+    """Per document: set size, a 128-bit name of the whole set, one byte per signature value."""
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _sketch_batches(shingle_words),
-        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, low_bits binary")
+        "doc_id long, n_shingles long, set_a long, set_b long, low_bits binary")
 
 
 def _confirm_batches(size: int, percent: int):
@@ -125,12 +119,15 @@ def _confirm_batches(size: int, percent: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Stored texts ``(id, text)`` of the documents in ``ids``."""
     text = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    text = materialize(text.join(wanted, "id", "left_semi"))
-    return (pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
+    return materialize(text.join(ids.distinct(), "id", "left_semi"))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
+    return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .mapInArrow(_confirm_batches(size, percent), "a long, b long").distinct())
 
 
@@ -222,20 +219,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         marks.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
     nodes = (marks.join(sets.select("set_a", "set_b", "id"), ["set_a", "set_b"]).where("doc_id = id")
-             .select("id", "n_shingles", "bands", "low_bits").dropDuplicates(["id"]))
+             .select("id", "n_shingles", "low_bits").dropDuplicates(["id"]))
     nodes = materialize(nodes)
-    keyed = nodes.select("id", F.explode("bands").alias("band"))
-    buckets = keyed.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("a"), F.count("*").alias("size"),
-                                        F.min_by("id", F.xxhash64("id", "band")).alias("hub")).where("size > 1")
-    buckets = materialize(buckets)
-    members = materialize(keyed.join(buckets.where("size > 2").select("band", "hub"), "band"))
+    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
+        k, F.substring("low_bits", k * BAND_ROWS + 1, F.lit(BAND_ROWS)))))
+    keyed = nodes.select("id", band.alias("band"))
+    buckets = materialize(keyed.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("a"), F.count("*").alias("size"))
+                          .where("size > 1"))
+    members = materialize(keyed.join(buckets.where("size > 2").select("band"), "band"))
+    hubs = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band"), "id"))["id"].alias("hub"))
+    to_hub = members.join(hubs, "band").where("id <> hub")
     pairs = buckets.where("size = 2").select("a", "b").unionByName(
-        members.where("id <> hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))).distinct()
-    links = materialize(_confirmed(materialize(_likely(pairs, nodes, percent)), docs, shingle_words, percent))
+        to_hub.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))).distinct()
+    pairs = materialize(_likely(pairs, nodes, percent))
+    texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(members.select("id")))
+    links = materialize(_confirmed(pairs, texts, shingle_words, percent))
     found = connected_components(links)
     rest = materialize(_rest_of_buckets(members, found, nodes, percent))
     if not rest.isEmpty():
-        found = connected_components(links.unionByName(_confirmed(rest, docs, shingle_words, percent)))
+        found = connected_components(links.unionByName(_confirmed(rest, texts, shingle_words, percent)))
     groups = (sets.join(found, "id", "left").select("set_a", "set_b", "copies", F.coalesce("component_id", "id").alias("c"), "id")
               .where("copies > 1 or c <> id").select("set_a", "set_b", "c"))
     return (marks.select("doc_id", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left")
