@@ -27,7 +27,7 @@ from feedline.sources.executor import ship_by_value
 ship_by_value(__name__)
 
 #: Tokens in one matrix, but for a longer document.
-MATRIX_TOKENS = 1 << 20
+MATRIX_TOKENS = 1 << 17
 #: Bits between two entries of a plane's directory of running counts.
 STEP = 512
 #: Distinct pieces of text whose tokens a worker remembers.
@@ -47,9 +47,9 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         planes, ranks, zeros = [], [], []
         for level in range(bits - 1, -1, -1):
-            bit = (ids >> ids.dtype.type(level)) & ids.dtype.type(1) != 0
-            ones = ids[bit]
-            ids = np.concatenate([ids[~bit], ones])
+            bit = ids & ids.dtype.type(1 << level) != 0
+            ones = ids.compress(bit)
+            ids = np.concatenate([ids.compress(~bit), ones])
             planes.append(np.packbits(bit))
             zeros.append(len(ids) - len(ones))
             ranks.append(_directory(planes[-1]))
@@ -143,7 +143,8 @@ class PieceEncoder:
 
     A byte-level tokenizer always begins a new word at a space before a visible
     character, so texts can be cut there. A piece is not cut off before ``<``, where a
-    special token may begin, nor before characters that may be other white space.
+    special token may begin, nor before characters that may be other white space. A new
+    word also begins at punctuation after an ASCII letter.
     """
 
     def __init__(self, definition: str):
@@ -158,6 +159,9 @@ class PieceEncoder:
         self.cuts = np.ones(256, dtype=bool)
         self.cuts[:33] = False
         self.cuts[[0x3C, 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
+        self.letters, self.signs = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
+        self.letters[[*range(65, 91), *range(97, 123)]] = True
+        self.signs[list(b".,;:!?#$%&*)")] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, end to end, and where each text's begin."""
@@ -166,6 +170,7 @@ class PieceEncoder:
         begins = np.zeros(n + 1, dtype=bool)
         if n:
             begins[:n - 1] = (data[:-1] == 32) & self.cuts[data[1:]]
+            begins[1:n] |= self.letters[data[:-1]] & self.signs[data[1:]]
         begins[words.offsets] = True
         begins[n] = False
         start = np.flatnonzero(begins)
@@ -190,14 +195,14 @@ def _shard_batches(definition, end_id: int) -> Callable:
         text = definition.value
         encoder = _made.setdefault(hash(text), None) or PieceEncoder(text)
         _made[hash(text)] = encoder
-        held, docs, counts, size, number = [], [], [], 0, 0
+        held, docs, counts, size, before = [], [], [], 0, 0
 
         def flush() -> pa.RecordBatch:
             matrix = WaveletMatrix.build(np.concatenate(held), encoder.bits)
             return pa.RecordBatch.from_arrays([
-                pa.array([number], pa.int32()), pa.array([size]), pa.array([docs], pa.list_(pa.int64())),
+                pa.array([before], pa.int64()), pa.array([size]), pa.array([docs], pa.list_(pa.int64())),
                 pa.array([np.concatenate(counts)], pa.list_(pa.int64())), pa.array([matrix.to_bytes()], pa.binary()),
-            ], names=["matrix_no", "tokens", "doc_ids", "doc_tokens", "matrix"])
+            ], names=["before", "tokens", "doc_ids", "doc_tokens", "matrix"])
 
         for batch in batches:
             for part in W.slices(batch):
@@ -208,7 +213,7 @@ def _shard_batches(definition, end_id: int) -> Callable:
                 size += len(held[-1])
                 if size >= MATRIX_TOKENS:
                     yield flush()
-                    held, docs, counts, size, number = [], [], [], 0, number + 1
+                    held, docs, counts, size, before = [], [], [], 0, before + size
         if held:
             yield flush()
 
@@ -225,7 +230,7 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int = 0) -
     sent = docs.sparkSession.sparkContext.broadcast(definition)
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_shard_batches(sent, end_id), "matrix_no int, tokens long, doc_ids array<long>, doc_tokens array<long>, matrix binary")
+     .mapInArrow(_shard_batches(sent, end_id), "before long, tokens long, doc_ids array<long>, doc_tokens array<long>, matrix binary")
      .withColumn("shard", F.spark_partition_id())
      .write.option("compression", "zstd").parquet(path))
 
@@ -246,9 +251,10 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Unpack the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``."""
     stored = spark.read.parquet(path)
-    # One row per matrix, of about a million tokens each.
-    order = Window.orderBy("shard", "matrix_no").rowsBetween(Window.unboundedPreceding, -1)
-    before = stored.select("shard", "matrix_no", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("before"))
-    return (stored.join(F.broadcast(before), ["shard", "matrix_no"])
-            .select("before", "doc_ids", "doc_tokens", "matrix")
+    # One row per shard file.
+    order = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = stored.groupBy("shard").agg(F.sum("tokens").alias("tokens")).select(
+        "shard", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("shard_before"))
+    return (stored.join(F.broadcast(shards), "shard")
+            .select((F.col("before") + F.col("shard_before")).alias("before"), "doc_ids", "doc_tokens", "matrix")
             .mapInArrow(_read_batches, "doc_id long, start long, n_tokens long, ids_crc32 long"))
