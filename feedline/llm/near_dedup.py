@@ -156,7 +156,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         _likely_batches(percent / 100 - MARGIN), "a long, b long")
 
 
-def _between_blocks(percent: int):
+def _between_blocks(percent: int, nearest: bool):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         left, right = rows[rows.side == 0], rows[rows.side == 1]
         a, b = [], []
@@ -167,7 +167,10 @@ def _between_blocks(percent: int):
                 near = (comps != x.component_id) & (np.minimum(n, x.n_shingles) * 100
                                                     >= np.maximum(n, x.n_shingles) * percent)
                 near = np.flatnonzero(near)
-                near = near[_agreeing(bits[near], np.frombuffer(x.low_bits, dtype=np.uint8), percent / 100 - MARGIN)]
+                own = np.frombuffer(x.low_bits, dtype=np.uint8)
+                near = near[_agreeing(bits[near], own, percent / 100 - MARGIN)]
+                if nearest and len(near):
+                    near = near[[(bits[near] == own).sum(axis=1).argmax()]]
                 a += [x.id] * len(near)
                 b += ids[near].tolist()
         return pd.DataFrame({"a": np.array(a, dtype=np.int64), "b": np.array(b, dtype=np.int64)})
@@ -175,9 +178,11 @@ def _between_blocks(percent: int):
     return run
 
 
-def _rest_of_buckets(members: DataFrame, found: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _rest_of_buckets(members: DataFrame, found: DataFrame, nodes: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Likely pairs of bucket members that are not yet in one component.
 
+    With ``nearest``, a member is paired with the most similar other one only.
+
     Only buckets that still hold several components matter. Their members are
     dealt into blocks of bounded size, and blocks are compared two by two.
     """
@@ -196,7 +201,7 @@ def _rest_of_buckets(members: DataFrame, found: DataFrame, nodes: DataFrame, per
         F.when(turned, F.col("block")).otherwise(F.col("other")).alias("y"),
         F.when(F.col("other") == F.col("block"), F.array(F.lit(0), F.lit(1)))
         .otherwise(F.array(turned.cast("int"))).alias("sides")).withColumn("side", F.explode("sides")).drop("sides")
-    return dealt.groupBy("band", "x", "y").applyInPandas(_between_blocks(percent), "a long, b long").select(
+    return dealt.groupBy("band", "x", "y").applyInPandas(_between_blocks(percent, nearest), "a long, b long").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -210,9 +215,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     is linked with nothing. A row without ``doc_id`` is kept and has no component.
 
     Documents with equal sets are represented by one of them. In a bucket of
-    three or more, members are first held against one hub, another one in every
-    band, so a large group of near copies joins up over as many links as it has
-    members; only what is then still apart is compared among itself.
+    three or more, members are first held against its smallest id only. Many buckets
+    of a large group of near copies share that id. Members still apart are then held
+    against the most similar one in their bucket, which joins such a group up over a few
+    links for each member, and only what remains apart is compared among itself.
     """
     marks = materialize(sketch(docs, shingle_words))
     sets = materialize(
@@ -226,18 +232,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     keyed = nodes.select("id", band.alias("band"))
     buckets = materialize(keyed.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("a"), F.count("*").alias("size"))
                           .where("size > 1"))
-    members = materialize(keyed.join(buckets.where("size > 2").select("band"), "band"))
-    hubs = members.groupBy("band").agg(F.min(F.struct(F.xxhash64("id", "band"), "id"))["id"].alias("hub"))
-    to_hub = members.join(hubs, "band").where("id <> hub")
+    members = materialize(keyed.join(buckets.where("size > 2").select("band", F.col("b").alias("hub")), "band"))
+    to_hub = members.where("id <> hub")
     pairs = buckets.where("size = 2").select("a", "b").unionByName(
         to_hub.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))).distinct()
     pairs = materialize(_likely(pairs, nodes, percent))
     texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(members.select("id")))
     links = materialize(_confirmed(pairs, texts, shingle_words, percent))
     found = connected_components(links)
-    rest = materialize(_rest_of_buckets(members, found, nodes, percent))
-    if not rest.isEmpty():
-        found = connected_components(links.unionByName(_confirmed(rest, texts, shingle_words, percent)))
+    for nearest in (True, False):
+        rest = materialize(_rest_of_buckets(members, found, nodes, percent, nearest))
+        if rest.isEmpty():
+            break
+        links = materialize(links.unionByName(_confirmed(rest, texts, shingle_words, percent)))
+        found = connected_components(links)
     groups = (sets.join(found, "id", "left").select("set_a", "set_b", "copies", F.coalesce("component_id", "id").alias("c"), "id")
               .where("copies > 1 or c <> id").select("set_a", "set_b", "c"))
     return (marks.select("doc_id", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left")

@@ -48,8 +48,9 @@ def cut_groups(groups: DataFrame, shards: int) -> DataFrame:
         "g", "greatest(aggregate(g, 0L, (a, x) -> a + x.bytes), 1L) as total")
     line = line.selectExpr(f"""array_sort(transform(g, x -> named_struct(
         'class', -floor(log2(1 + x.bytes * {8.0 * shards} / total)), 'group_no', x.group_no, 'bytes', x.bytes))) as g""")
-    line = line.selectExpr("g", "transform(g, x -> x.bytes) as sizes")
-    # Stored, or else the optimiser would repeat the search for every group.
+    # Stored at each step, or else the optimiser would repeat the sorting for every
+    # capacity tried and the search for every group.
+    line = materialize(line.selectExpr("g", "transform(g, x -> x.bytes) as sizes"))
     line = materialize(line.selectExpr("g", "sizes", f"{smallest_capacity('sizes', shards)} as capacity"))
     line = line.selectExpr("g", """aggregate(sizes, named_struct('at', 0, 'fill', 0L, 'cuts', cast(array() as array<int>)),
         (s, x) -> if(s.fill + x <= capacity, named_struct('at', s.at + 1, 'fill', s.fill + x, 'cuts', s.cuts),
