@@ -97,7 +97,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_p
     NULL text has no words. Returned: ``doc_id``, ``size`` (words), ``source_size``,
     ``target`` (the source's, in words), ``taken`` (words the mix takes from this
     document, repeats counted) and ``shards``, one entry for each time it is used. A
-    source's taken words come as near to its target as its shortest documents allow. Rows that repeat
+    source's taken words come within its longest document of its target, usually far nearer. Rows that repeat
     each other are used equally often up to the target. Empty documents take no words but are carried
     along in the passes over their block.
     """
