@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 QUOTE_CHARS = "'\""
 
 # Day-first report time: exactly dd/MM/yyyy HH:mm, nothing before or after.
-REPORT_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$"
+REPORT_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
 # A non-empty string of ASCII digits.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 # An optional sign followed by ASCII digits.
-SIGNED_DIGITS_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS_PATTERN = r"^[+-]?[0-9]+\z"
 
 GOOD_SERVICE = "Good Service"
 DELAY = "Delay"

@@ -15,7 +15,7 @@ from feedline.functions import text
 from feedline.operators import changes, cleaning, ids, ordered, timeline
 from feedline.operators.cleaning import REJECTION_RULES, REPORT_KEYS
 from feedline.sources import files
-from feedline.sources.storage import fresh_dir, read_table
+from feedline.sources.storage import fresh_dir, read_table, read_table_or_empty
 
 RAW = "line_status_raw"
 LOADED = "status_loaded"
@@ -23,6 +23,7 @@ SYNC_SOURCE = "sync_source"
 SYNC_DB = "sync_db_rows"
 DIRECTORY = "line_directory"
 RAW_COLUMNS = ("id",) + REPORT_KEYS
+LOADED_SCHEMA = "record_id long, " + ", ".join(f"{k} string" for k in REPORT_KEYS) + ", ingestion_timestamp timestamp"
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LOADED)
+    return read_table_or_empty(spark, tables_dir, LOADED, LOADED_SCHEMA)
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,10 +16,16 @@ from feedline.streaming import reports as report_streams
 from feedline.streaming.common import landed_table_path, read_landed
 
 
-def landed_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of ``tables_dir`` as a streaming DataFrame with its stored schema."""
+def landed_stream(spark: SparkSession, tables_dir: str, name: str, in_order: bool = False) -> DataFrame:
+    """Table ``name`` of ``tables_dir`` as a streaming DataFrame with its stored schema.
+
+    Files need not be in landing order. With ``in_order`` a backlog is one micro-batch,
+    so jobs that compare a row with earlier ones see it in order however it is
+    split into files.
+    """
     path = landed_table_path(tables_dir, name)
-    return read_landed(spark, path, spark.read.parquet(path).schema)
+    schema = spark.read.parquet(path).schema
+    return read_landed(spark, path, schema, None) if in_order else read_landed(spark, path, schema)
 
 
 def arrivals_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,13 +42,13 @@ def arrivals_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_arrivals_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each arrival prediction once, from the first poll that held it."""
-    return arrival_streams.run_first_seen(landed_stream(spark, tables_dir, "arrival_polls"),
+    return arrival_streams.run_first_seen(landed_stream(spark, tables_dir, "arrival_polls", in_order=True),
                                           fresh_dir(spark, "first-seen"), fresh_dir(spark, "first-seen-checkpoint"))
 
 
 def stream_vehicle_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of polls that saw each vehicle, split at gaps over five minutes."""
-    return arrival_streams.run_vehicle_sessions(landed_stream(spark, tables_dir, "arrival_polls"),
+    return arrival_streams.run_vehicle_sessions(landed_stream(spark, tables_dir, "arrival_polls", in_order=True),
                                                 fresh_dir(spark, "vehicle-sessions"),
                                                 fresh_dir(spark, "vehicle-sessions-checkpoint"))
 
@@ -56,7 +62,7 @@ def stream_line_delay_windows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_delay_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An alert each time a line goes from good service to a delay, in landing order."""
-    return report_streams.run_delay_alerts(landed_stream(spark, tables_dir, "line_status_raw"),
+    return report_streams.run_delay_alerts(landed_stream(spark, tables_dir, "line_status_raw", in_order=True),
                                            fresh_dir(spark, "delay-alerts"),
                                            fresh_dir(spark, "delay-alerts-checkpoint"))
 

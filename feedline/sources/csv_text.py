@@ -60,10 +60,11 @@ def csv_records(files: DataFrame, header: Sequence[str], content: str = "content
     """
     exploded = files.select(*keep, F.posexplode(records_of(content)).alias("position", "record"))
     raw = exploded.withColumn("_raw", raw_fields_of("record"))
-    data = raw.filter(~(F.col("_raw") == F.array(*[F.lit(h) for h in header])))
+    values = F.transform("_raw", field_value)
+    data = raw.filter(~values.eqNullSafe(F.array(*[F.lit(h) for h in header])))
     return data.select(
         *keep, "position", "record",
-        F.transform("_raw", field_value).alias("fields"),
+        values.alias("fields"),
         F.size("_raw").alias("n_fields"),
     )
 

@@ -63,28 +63,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_input: bool = False) -> DataFrame:
-    """Read one Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``.
-
-    With ``spread_input`` a table that arrives in fewer splits than the
-    session's default parallelism is spread over that many tasks (see
-    :func:`spread`); large tables are read as they are split.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_input else df
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` tasks if it has fewer partitions.
-
-    A small input stored as one large row group is otherwise processed by a
-    single task up to its first shuffle. Inputs already split at least that
-    finely are returned unchanged, so this adds no shuffle at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+def read_table_or_empty(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """As :func:`read_table`; a table that does not exist yet is empty, with the given schema."""
+    if path_exists(spark, f"{tables_dir.rstrip('/')}/{name}.parquet"):
+        return read_table(spark, tables_dir, name)
+    return spark.createDataFrame([], schema)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
