@@ -44,12 +44,11 @@ def cut_groups(groups: DataFrame, shards: int) -> DataFrame:
     and fill shards evenly whatever large groups there are. ``GROUPS`` bounds the
     one row that holds all totals.
     """
-    line = groups.agg(F.collect_list(F.struct("group_no", "bytes")).alias("g")).selectExpr(
-        "g", "greatest(aggregate(g, 0L, (a, x) -> a + x.bytes), 1L) as total")
+    # Stored at each step, or else the optimiser would repeat a step for every group.
+    line = materialize(groups.agg(F.collect_list(F.struct("group_no", "bytes")).alias("g"),
+                                  F.greatest(F.sum("bytes"), F.lit(1)).alias("total")))
     line = line.selectExpr(f"""array_sort(transform(g, x -> named_struct(
         'class', -floor(log2(1 + x.bytes * {8.0 * shards} / total)), 'group_no', x.group_no, 'bytes', x.bytes))) as g""")
-    # Stored at each step, or else the optimiser would repeat the sorting for every
-    # capacity tried and the search for every group.
     line = materialize(line.selectExpr("g", "transform(g, x -> x.bytes) as sizes"))
     line = materialize(line.selectExpr("g", "sizes", f"{smallest_capacity('sizes', shards)} as capacity"))
     line = line.selectExpr("g", """aggregate(sizes, named_struct('at', 0, 'fill', 0L, 'cuts', cast(array() as array<int>)),
