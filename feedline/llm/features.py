@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -64,13 +66,19 @@ def text_shapes(words: W.Words, hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([shares * 3, more], axis=1).astype(np.float32)
 
 
-def dense_shares(buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One row per text: the share of its features in each bucket (for fitting on a sample)."""
-    out = np.zeros((len(first) - 1, BUCKETS), dtype=np.float32)
-    for d in range(len(out)):
+def fill_shares(out: np.ndarray, buckets: np.ndarray, first: np.ndarray) -> None:
+    """Write one row per text: the share of its features in each bucket (for fitting on a sample)."""
+    for d in range(len(first) - 1):
         part = buckets[first[d]:first[d + 1]]
         out[d] = np.bincount(part, minlength=BUCKETS) / max(len(part), 1)
-    return out
+
+
+def parts(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
+    """Cut ``texts`` into slices of bounded size, each with its place."""
+    at = 0
+    for batch in W.slices(pa.RecordBatch.from_arrays([texts], names=["text"])):
+        yield slice(at, at + len(batch)), batch.column(0)
+        at += len(batch)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int) -> pa.Table:

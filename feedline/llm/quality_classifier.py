@@ -54,11 +54,6 @@ class Machine:
         return X.sigmoid(self.slope * self.raw(part) + self.offset)
 
 
-def _parts(texts: pa.Array) -> Iterator[pa.Array]:
-    for part in W.slices(pa.RecordBatch.from_arrays([texts], names=["text"])):
-        yield part.column(0)
-
-
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 256) -> Machine:
     """Fit on four fifths of the sample and calibrate on the rest.
 
@@ -68,14 +63,16 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 256)
         share = (labels.sum() + 1) / (len(labels) + 2)
         return Machine(np.zeros((X.BUCKETS, 1 + RANK), np.float32), np.zeros((X.SHAPES, 1 + RANK), np.float32),
                        float(np.log(share / (1 - share))))
-    x, s, n = [], [], []
-    for part in _parts(texts):
+    # Half precision and one part at a time: the sample's features must fit in the driver.
+    x = np.zeros((len(labels), X.BUCKETS), np.float16)
+    s = np.zeros((len(labels), X.SHAPES), np.float32)
+    n = np.ones(len(labels), np.float32)
+    for at, part in X.parts(texts):
         words = W.find_words(part)
         hashes = words.hashes()
-        x.append(X.dense_shares(X.word_buckets(hashes), words.first))
-        s.append(X.text_shapes(words, hashes))
-        n.append(np.maximum(words.counts, 1))
-    x, s, n = np.concatenate(x), np.concatenate(s), np.concatenate(n).astype(np.float32)
+        X.fill_shares(x[at], X.word_buckets(hashes), words.first)
+        s[at] = X.text_shapes(words, hashes)
+        n[at] = np.maximum(words.counts, 1)
     rng = np.random.default_rng(3)
     order = rng.permutation(len(labels))
     taught, rest = order[len(order) // 5:], order[: len(order) // 5]
@@ -85,7 +82,7 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 256)
     adam = X.Adam(p, 0.05)
     for step in range(steps):
         at = rng.choice(taught, batch)
-        xb, sb = x[at], s[at]
+        xb, sb = x[at].astype(np.float32), s[at]
         total = xb @ p["words"] + sb @ p["shapes"]
         inverse = xb / n[at, None]
         squares = inverse @ (p["words"][:, 1:] ** 2).sum(axis=1) + (sb**2) @ (p["shapes"][:, 1:] ** 2).sum(axis=1)
@@ -98,7 +95,7 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 256)
         grads["words"] += 1e-5 * p["words"]
         adam.step(grads, 1 - step / steps)
     made = Machine(p["words"], p["shapes"], float(p["bias"][0]))
-    raw = np.concatenate([made.raw(part) for part in _parts(texts)])[rest]
+    raw = np.concatenate([made.raw(part) for _, part in X.parts(texts)])[rest]
     made.slope, made.offset = X.calibrate(raw, labels[rest])
     return made
 

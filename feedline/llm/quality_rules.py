@@ -53,10 +53,12 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 256)
     if len(labels) < 10 or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
         return Rule(np.zeros(X.BUCKETS), np.zeros(X.BUCKETS), float(np.log(share / (1 - share))))
-    parts = [W.find_words(p.column(0)) for p in W.slices(pa.RecordBatch.from_arrays([texts], names=["text"]))]
-    hashes = [w.hashes() for w in parts]
-    x = np.concatenate([np.concatenate([X.dense_shares(X.word_buckets(h), w.first), X.dense_shares(*X.gram_buckets(w))], axis=1)
-                        for w, h in zip(parts, hashes, strict=True)])
+    # Half precision and one part at a time: the sample's features must fit in the driver.
+    x = np.zeros((len(labels), 2 * X.BUCKETS), np.float16)
+    for at, part in X.parts(texts):
+        words = W.find_words(part)
+        X.fill_shares(x[at, :X.BUCKETS], X.word_buckets(words.hashes()), words.first)
+        X.fill_shares(x[at, X.BUCKETS:], *X.gram_buckets(words))
     rng = np.random.default_rng(4)
     order = rng.permutation(len(labels))
     taught, rest = order[len(order) // 5:], order[: len(order) // 5]
@@ -64,10 +66,12 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 256)
     adam = X.Adam(p, 1.0)
     for step in range(steps):
         at = rng.choice(taught, batch)
-        miss = ((X.sigmoid(x[at] @ p["w"] + p["bias"][0]) - labels[at]) / batch).astype(np.float32)
-        adam.step({"w": miss @ x[at] + 1e-6 * p["w"], "bias": miss.sum(keepdims=True)}, 1 - step / steps)
+        xb = x[at].astype(np.float32)
+        miss = ((X.sigmoid(xb @ p["w"] + p["bias"][0]) - labels[at]) / batch).astype(np.float32)
+        adam.step({"w": miss @ xb + 1e-6 * p["w"], "bias": miss.sum(keepdims=True)}, 1 - step / steps)
     made = Rule(p["w"][: X.BUCKETS].astype(np.float64), p["w"][X.BUCKETS:].astype(np.float64), float(p["bias"][0]))
-    raw = np.concatenate([made.raw(w, h) for w, h in zip(parts, hashes, strict=True)])[rest]
+    words = (W.find_words(part) for _, part in X.parts(texts))
+    raw = np.concatenate([made.raw(w, w.hashes()) for w in words])[rest]
     made.slope, made.offset = X.calibrate(raw, labels[rest])
     return made
 
