@@ -31,6 +31,8 @@ BAND_ROWS = 6
 BANDS = 2 * PERMUTATIONS // BAND_ROWS
 #: Members of one band bucket compared with each other in one go.
 BLOCK = 1024
+#: Shingles that the members of one block hold together, about.
+BLOCK_SHINGLES = 2_000_000
 #: A pair whose signatures agree less than this far below the threshold is not looked at
 #: further: over four standard deviations of the agreement at the threshold.
 MARGIN = 0.12
@@ -156,53 +158,100 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         _likely_batches(percent / 100 - MARGIN), "a long, b long")
 
 
-def _between_blocks(percent: int, nearest: bool):
+def _nearest_in_block(percent: int):
+    """Pair each member of one block with the most similar one of the other that is in another component."""
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         left, right = rows[rows.side == 0], rows[rows.side == 1]
         a, b = [], []
         if len(left) and len(right):
-            bits = np.frombuffer(b"".join(right.low_bits), dtype=np.uint8).reshape(len(right), -1)
+            bits = np.frombuffer(b"".join(right.detail), dtype=np.uint8).reshape(len(right), -1)
             n, ids, comps = (right[c].to_numpy() for c in ("n_shingles", "id", "component_id"))
             for x in left.itertuples():
                 near = (comps != x.component_id) & (np.minimum(n, x.n_shingles) * 100
                                                     >= np.maximum(n, x.n_shingles) * percent)
                 near = np.flatnonzero(near)
-                own = np.frombuffer(x.low_bits, dtype=np.uint8)
+                own = np.frombuffer(x.detail, dtype=np.uint8)
                 near = near[_agreeing(bits[near], own, percent / 100 - MARGIN)]
-                if nearest and len(near):
-                    near = near[[(bits[near] == own).sum(axis=1).argmax()]]
-                a += [x.id] * len(near)
-                b += ids[near].tolist()
+                if len(near):
+                    a.append(x.id)
+                    b.append(ids[near[(bits[near] == own).sum(axis=1).argmax()]])
         return pd.DataFrame({"a": np.array(a, dtype=np.int64), "b": np.array(b, dtype=np.int64)})
 
     return run
 
 
-def _rest_of_buckets(members: DataFrame, found: DataFrame, nodes: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Likely pairs of bucket members that are not yet in one component.
+def _links_in_block(percent: int):
+    """Links between two blocks, found on full shingle sets; one link for each two components that meet."""
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        left, right = rows[rows.side == 0], rows[rows.side == 1]
+        a, b = [], []
+        if len(left) and len(right):
+            sets = [np.frombuffer(s, dtype=np.uint64) for s in right.detail]
+            sizes = np.array([len(s) for s in sets])
+            shingles = np.concatenate(sets)
+            order = np.argsort(shingles, kind="stable")
+            shingles, owners = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
+            ids = right.id.to_numpy()
+            _, comps = np.unique(np.concatenate([left.component_id, right.component_id]), return_inverse=True)
+            mine, theirs = comps[:len(left)], comps[len(left):]
+            merged = np.arange(comps.max() + 1)
+            for i, x in enumerate(left.itertuples()):
+                apart = merged[theirs] != merged[mine[i]]
+                if not apart.any():
+                    continue
+                own = np.frombuffer(x.detail, dtype=np.uint64)
+                low = np.searchsorted(shingles, own, side="left")
+                found = np.searchsorted(shingles, own, side="right") - low
+                at = np.repeat(low - np.cumsum(found) + found, found) + np.arange(found.sum())
+                shared = np.bincount(owners[at], minlength=len(sets))
+                linked = apart & (shared > 0) & (100 * shared >= percent * (sizes + len(own) - shared))
+                for j in np.flatnonzero(linked):
+                    if merged[theirs[j]] != merged[mine[i]]:
+                        merged[merged == merged[theirs[j]]] = merged[mine[i]]
+                        a.append(x.id)
+                        b.append(ids[j])
+        return pd.DataFrame({"a": np.array(a, dtype=np.int64), "b": np.array(b, dtype=np.int64)})
 
-    With ``nearest``, a member is paired with the most similar other one only.
+    return run
 
-    Only buckets that still hold several components matter. Their members are
-    dealt into blocks of bounded size, and blocks are compared two by two.
-    """
-    named = members.join(found.withColumnRenamed("id", "member"), members.id == F.col("member"), "left").select(
-        "band", "id", F.coalesce("component_id", "id").alias("component_id"))
-    open_buckets = (named.groupBy("band").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"),
-                                              F.count("*").alias("size")).where("lo < hi")
-                    .select("band", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
-    dealt = (named.join(open_buckets, "band").join(nodes.select("id", "n_shingles", "low_bits"), "id")
+
+def _open_members(members: DataFrame, found: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Members of buckets that still hold several components, and the blocks to deal each bucket into."""
+    named = (members.join(found.withColumnRenamed("id", "member"), members.id == F.col("member"), "left")
+             .select("band", "id", F.coalesce("component_id", "id").alias("component_id"))
+             .join(nodes.select("id", "n_shingles"), "id"))
+    several = (named.groupBy("band").agg(F.min("component_id").alias("lo"), F.max("component_id").alias("hi"),
+                                         F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+               .where("lo < hi")
+               .select("band", F.ceil(F.greatest(F.col("size") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+                       .cast("int").alias("blocks")))
+    return materialize(named.join(several, "band"))
+
+
+def _between_blocks(still: DataFrame, detail: DataFrame, compare) -> DataFrame:
+    """Run ``compare`` on every two blocks of each bucket; ``detail`` (id, detail) is what it looks at."""
+    dealt = (still.join(detail, "id")
              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
     turned = F.col("other") < F.col("block")
     dealt = dealt.select(
-        "band", "id", "component_id", "n_shingles", "low_bits",
+        "band", "id", "component_id", "n_shingles", "detail",
         F.when(turned, F.col("other")).otherwise(F.col("block")).alias("x"),
         F.when(turned, F.col("block")).otherwise(F.col("other")).alias("y"),
         F.when(F.col("other") == F.col("block"), F.array(F.lit(0), F.lit(1)))
         .otherwise(F.array(turned.cast("int"))).alias("sides")).withColumn("side", F.explode("sides")).drop("sides")
-    return dealt.groupBy("band", "x", "y").applyInPandas(_between_blocks(percent, nearest), "a long, b long").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return dealt.groupBy("band", "x", "y").applyInPandas(compare, "a long, b long").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def _shingle_batches(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.slices(batch, "text"):
+                sets = [s.tobytes() for s in shingle_sets(part.column("text"), size)]
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], names=["id", "detail"])
+
+    return run
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -218,7 +267,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     three or more, members are first held against its smallest id only. Many buckets
     of a large group of near copies share that id. Members still apart are then held
     against the most similar one in their bucket, which joins such a group up over a few
-    links for each member, and only what remains apart is compared among itself.
+    links for each member. What remains apart is compared among itself on full shingle sets,
+    inside the task that holds a block of the bucket, which returns links and no candidates.
     """
     marks = materialize(sketch(docs, shingle_words))
     sets = materialize(
@@ -240,11 +290,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(members.select("id")))
     links = materialize(_confirmed(pairs, texts, shingle_words, percent))
     found = connected_components(links)
-    for nearest in (True, False):
-        rest = materialize(_rest_of_buckets(members, found, nodes, percent, nearest))
-        if rest.isEmpty():
-            break
-        links = materialize(links.unionByName(_confirmed(rest, texts, shingle_words, percent)))
+    still = _open_members(members, found, nodes)
+    if not still.isEmpty():
+        near = materialize(_between_blocks(
+            still, nodes.select("id", F.col("low_bits").alias("detail")), _nearest_in_block(percent)))
+        links = materialize(links.unionByName(_confirmed(near, texts, shingle_words, percent)))
+        found = connected_components(links)
+        still = _open_members(members, found, nodes)
+    if not still.isEmpty():
+        shingles = texts.join(still.select("id").distinct(), "id", "left_semi").mapInArrow(
+            _shingle_batches(shingle_words), "id long, detail binary")
+        links = links.unionByName(_between_blocks(still, shingles, _links_in_block(percent)))
         found = connected_components(links)
     groups = (sets.join(found, "id", "left").select("set_a", "set_b", "copies", F.coalesce("component_id", "id").alias("c"), "id")
               .where("copies > 1 or c <> id").select("set_a", "set_b", "c"))

@@ -80,6 +80,29 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_links_of_a_large_loose_group_match_all_pairs(spark, monkeypatch):
+    """Many copies of one text, most pairs of which are just short of the threshold, in several blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 8)
+    rnd = random.Random(11)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for i in range(60):
+        words = list(base)
+        for k in rnd.sample(range(120), rnd.randint(2, 5)):
+            words[k] = f"made{i}x{k}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(t.split()[k:k + 4]) for k in range(117)} for _, t in rows]
+    group = list(range(60))
+    for _ in range(60):
+        for i in range(60):
+            for j in range(i):
+                if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                    group[i] = group[j] = min(group[i], group[j])
+    assert 1 < len(set(group)) < 60
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
+
+
 def test_fuse_filter_has_no_false_negative():
     for n in (0, 1, 5, 3000):
         keys = random_words(n, 1)
