@@ -13,7 +13,7 @@ seen in many polls is reduced before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,12 +31,23 @@ ARRIVAL_SCHEMA = T.StructType([
 ])
 
 
-def parsed_body(body: str = "body", schema: T.StructType = ARRIVAL_SCHEMA):
-    """The body as an array of records: an object becomes a one-record array.
+def json_records(col: str, schema: T.StructType) -> Column:
+    """The objects in a JSON text as an array of records; a lone object is one record.
 
-    ``[]`` gives an empty array; malformed text and NULL give NULL.
+    ``[]`` gives an empty array; malformed text and NULL give NULL. Array elements that are
+    no objects are left out; only arrays that hold such elements are parsed twice.
     """
-    return F.from_json(F.col(body), T.ArrayType(schema))
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    plain = F.filter(F.from_json(F.col(col), T.ArrayType(schema)), lambda r: r.isNotNull())
+    mixed = F.expr(
+        f"transform(filter(try_cast(try_parse_json(`{col}`) AS array<variant>), "
+        f"x -> schema_of_variant(x) LIKE 'OBJECT%'), x -> from_json(to_json(x), '{fields}'))")
+    return F.coalesce(plain, mixed)
+
+
+def parsed_body(body: str = "body", schema: T.StructType = ARRIVAL_SCHEMA) -> Column:
+    """A response body as an array of records (see :func:`json_records`)."""
+    return json_records(body, schema)
 
 
 def parse_payloads(polls: DataFrame, schema: T.StructType = ARRIVAL_SCHEMA,
@@ -155,7 +166,7 @@ def parse_json_records(df: DataFrame, col: str, schema: T.StructType) -> DataFra
     malformed text and NULL give none. The other columns of ``df`` are kept.
     """
     others = [c for c in df.columns if c != col]
-    exploded = df.select(*others, F.explode(F.from_json(F.col(col), T.ArrayType(schema))).alias("_r"))
+    exploded = df.select(*others, F.explode(json_records(col, schema)).alias("_r"))
     return exploded.select(*others, *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedline.sources.files import write_and_read_parquet
+from feedline.sources.storage import fresh_dir
+
 
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct ``keys`` tuple, NULLs equal.
@@ -70,7 +73,7 @@ def except_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """Distinct rows of ``source`` equal to no row of ``target`` (whole rows, NULLs equal).
 
     Columns of ``target`` are matched to ``source`` by name, not position.
-    Computed as one tagged aggregation over both sides (see :func:`distinct_absent`).
+    See :func:`distinct_absent` for how the target is searched.
     """
     return distinct_absent(source, target.select(*source.columns), source.columns)
 
@@ -123,20 +126,17 @@ def distinct_absent(incoming: DataFrame, existing: DataFrame | None, keys: Seque
                     null_safe: bool = True) -> DataFrame:
     """Distinct ``keys`` tuples of ``incoming`` that ``existing`` does not hold.
 
-    Both sides are tagged and grouped on ``keys`` in one aggregation, which
-    deduplicates the incoming rows, combines repeats on the map side and
-    shuffles each side once, instead of deduplicating each side and then
-    shuffling both again for a join. Grouping treats NULLs as equal; with
-    ``null_safe=False`` a tuple with a NULL part counts as absent even when
-    the target holds it, as under plain SQL equality.
+    The distinct incoming tuples are stored first, so their size is known when the
+    target is searched for them: a small batch is sent to the target's tasks
+    and the target is not shuffled. Only tuples found there are then taken off the
+    batch. NULLs are equal; with ``null_safe=False`` a tuple with a NULL part counts as
+    absent even when the target holds it, as under plain SQL equality.
     """
     keys = list(keys)
-    tagged = incoming.select(*keys, F.lit(1).alias("_in"), F.lit(0).alias("_held"))
-    if existing is not None:
-        tagged = tagged.unionByName(existing.select(*keys, F.lit(0).alias("_in"), F.lit(1).alias("_held")))
-    groups = tagged.groupBy(*keys).agg(F.max("_in").alias("_in"), F.max("_held").alias("_held"))
-    absent = F.col("_held") == 0
-    if not null_safe:
-        for k in keys:
-            absent = absent | F.col(k).isNull()
-    return groups.filter((F.col("_in") == 1) & absent).select(*keys)
+    new = incoming.select(*keys).distinct()
+    if existing is None:
+        return new
+    new = write_and_read_parquet(new, fresh_dir(incoming.sparkSession, "new-keys"))
+    target = existing.select(*keys)
+    held = target.join(new, _match_condition(target, new, keys, null_safe), "left_semi").distinct()
+    return new.join(held, _match_condition(new, held, keys, null_safe), "left_anti")

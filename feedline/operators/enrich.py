@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
 from feedline.sources.executor import ship_by_value
 
 ship_by_value(__name__)
@@ -85,18 +87,17 @@ def map_with_lookup(df: DataFrame, fn: Callable[..., tuple], side_input: Mapping
     executor as a broadcast variable; rows travel to Python in Arrow batches.
     For logic a join cannot express; prefer :func:`broadcast_add` otherwise.
     """
-    spark = df.sparkSession
-    shared = spark.sparkContext.broadcast(dict(side_input))
-    out_schema = schema
+    shared = df.sparkSession.sparkContext.broadcast(dict(side_input))
     keep = list(passthrough)
-    full = T.StructType([df.schema[c] for c in keep] + list(out_schema.fields))
-    names = [f.name for f in full.fields]
+    full = T.StructType([df.schema[c] for c in keep] + list(schema.fields))
+    stored = to_arrow_schema(full)
 
     def apply(batches):
-        lookup = shared.value
-        for pdf in batches:
-            results = [fn(*row, lookup) for row in pdf[list(inputs)].itertuples(index=False, name=None)]
-            out = pd.DataFrame(results, columns=[f.name for f in out_schema.fields], index=pdf.index)
-            yield pd.concat([pdf[keep], out], axis=1)[names] if keep else out
-
-    return df.select(*dict.fromkeys(keep + list(inputs))).mapInPandas(apply, full)
+        for batch in batches:
+            inputs_of_rows = zip(*(batch.column(c).to_pylist() for c in inputs), strict=True)
+            results = [fn(*row, shared.value) for row in inputs_of_rows]
+            made = [pa.array([r[i] for r in results], type=stored.field(len(keep) + i).type)
+                    for i in range(len(stored) - len(keep))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), *made], names=stored.names)
+
+    return df.select(*dict.fromkeys(keep + list(inputs))).mapInArrow(apply, full)

@@ -12,7 +12,7 @@ their progress in the ``work_dir`` they are given again. Nothing is deleted.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,12 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return files.write_and_read_parquet(df, path)
 
 
+def stage_once(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Rows of ``make()`` as stored by the first complete attempt under ``folder``."""
+    done = completed_outputs(spark, f"{folder}/attempt=*")
+    return spark.read.parquet(done[0]) if done else stage(make(), new_attempt(folder))
+
+
 def _write_target(staged: DataFrame, target: str, target_path: str | None, overwrite: bool = False) -> None:
     spark = staged.sparkSession
     if tables.table_exists(spark, target):
@@ -58,9 +64,15 @@ def new_curated_rows(source: DataFrame, target: DataFrame | None, keys: Sequence
     """Clean reports of ``source`` that ``target`` lacks, numbered on from its highest id.
 
     ``target=None`` stands for a missing table. Ids are dense, in ascending
-    key order (NULLs first, binary string order).
+    key order (NULLs first, binary string order). With fewer ``keys`` than a report has
+    columns, the row with the smallest other columns stands for its key.
     """
-    new = changes.distinct_absent(cleaning.clean_rows(source, junk, keys), target, keys, null_safe=True)
+    rows = cleaning.clean_rows(source, junk)
+    others = [c for c in REPORT_KEYS if c not in keys]
+    if others:
+        new = changes.dedupe(changes.anti_join_new(rows, target, keys), keys, order_by=others)
+    else:
+        new = changes.distinct_absent(rows, target, keys)
     start = changes.high_water_mark_value(target)
     numbered = ids.assign_dense_ids(new, list(keys), start_after=start)
     return stamp_ingestion(numbered, at).select(*CURATED_COLUMNS)
@@ -102,7 +114,8 @@ def load_round(part: DataFrame, target: str, round_dir: str, keys: Sequence[str]
     if staged_before:
         attempt = staged_before[0]
         staged = spark.read.parquet(attempt)
-        _write_target(changes.anti_join_new(staged, spark.table(target), keys), target, target_path)
+        existing = spark.table(target) if tables.table_exists(spark, target) else None
+        _write_target(changes.anti_join_new(staged, existing, keys), target, target_path)
     else:
         attempt = new_attempt(round_dir)
         existing = spark.table(target) if tables.table_exists(spark, target) else None
@@ -189,17 +202,29 @@ def normalise_sync_rows(source: DataFrame, time_col: str = "Timestamp") -> DataF
     return cleaning.parse_timestamp(cleaning.nullify_sentinels(source), time_col)
 
 
-def purge_invalid(store: TableStore, spark: SparkSession, work_dir: str, time_col: str = "Timestamp") -> bool:
-    """Remove rows with a NULL ``time_col`` from ``store``; True if it was rewritten.
+def _invalid(time_col: str, header_value: str | None) -> Column:
+    held = F.col(time_col)
+    return held.isNull() | (held.cast("string") == F.lit(header_value or time_col))
+
+
+def purge_invalid(store: TableStore, spark: SparkSession, work_dir: str, time_col: str = "Timestamp",
+                  header_value: str | None = None) -> bool:
+    """Remove rows without a report time from ``store``; True if it was rewritten.
 
-    The table is rewritten only when it holds invalid rows, and only from
-    kept rows first staged durably under ``work_dir``.
+    A NULL ``time_col`` is invalid, and so is header text in a text column:
+    ``header_value``, by default the column's own name. The table is rewritten only when
+    it holds invalid rows, and only from kept rows first staged durably under
+    ``work_dir``. A rewrite that was stopped is done again from the staged rows.
     """
+    invalid = _invalid(time_col, header_value)
+    staged, done = f"{work_dir}/purge", f"{work_dir}/purged"
+    if path_exists(spark, done):
+        return False
     current = store.read(spark)
-    if current.filter(F.col(time_col).isNull()).isEmpty():
+    if not completed_outputs(spark, f"{staged}/attempt=*") and current.filter(invalid).isEmpty():
         return False
-    kept = stage(current.filter(F.col(time_col).isNotNull()), f"{work_dir}/purge")
-    store.overwrite(kept)
+    store.overwrite(stage_once(spark, staged, lambda: current.filter(~invalid)))
+    stage(spark.range(1), done)
     return True
 
 
@@ -207,25 +232,40 @@ def sync_to_database(source: DataFrame, store: TableStore, archive: str, work_di
                      time_col: str = "Timestamp", archive_path: str | None = None) -> DataFrame:
     """Mirror ``source`` into ``store`` by set difference and archive the difference.
 
-    Normalise the source, purge invalid rows from the mirror, then compute
-    the distinct valid source rows the mirror lacks (whole rows, NULLs
-    equal). An empty mirror is loaded with all valid rows; otherwise the
-    difference is appended. The same staged difference is appended to the
-    ``archive`` catalog table. Returns the difference; a rerun returns none.
+    The distinct valid source rows that the mirror lacks (whole rows, NULLs equal) are
+    staged before anything is written. Then invalid rows leave the mirror, the
+    difference is appended to it (an empty mirror is loaded with all valid rows), and
+    the same difference is appended to the ``archive`` catalog table. After a stop at any
+    point, a run with the same ``work_dir`` does what is missing and repeats nothing.
+    Returns the difference; a later run in a new ``work_dir`` returns none. Assumes one
+    writer of the two tables at a time.
     """
     spark = source.sparkSession
     valid = normalise_sync_rows(source, time_col).filter(F.col(time_col).isNotNull())
+    resumed = bool(completed_outputs(spark, f"{work_dir}/difference/attempt=*"))
+
+    def held() -> DataFrame:
+        return store.read(spark).filter(~_invalid(time_col, None)).select(*valid.columns)
+
+    def sizes() -> DataFrame:
+        archived = spark.table(archive).count() if tables.table_exists(spark, archive) else 0
+        return held().agg(F.count(F.lit(1)).alias("mirrored"), F.lit(archived).cast("bigint").alias("archived"))
+
+    before = stage_once(spark, f"{work_dir}/before", sizes).first()
+    diff = stage_once(spark, f"{work_dir}/difference", lambda: changes.except_rows(valid, held()))
+    if path_exists(spark, f"{work_dir}/done"):
+        return diff
     purge_invalid(store, spark, work_dir, time_col)
-    # One read of the mirror after the purge; the emptiness check and the
-    # difference both use this snapshot instead of querying the database again.
-    current = stage(store.read(spark).select(*valid.columns), f"{work_dir}/mirror")
-    diff = stage(changes.except_rows(valid, current), f"{work_dir}/difference")
-    if current.isEmpty():
-        store.overwrite(stage(valid, f"{work_dir}/full"))
-    elif not diff.isEmpty():
-        store.append(diff)
-    if not diff.isEmpty():
+    if before["mirrored"] == 0:
+        store.overwrite(stage_once(spark, f"{work_dir}/full", lambda: valid))
+    else:
+        rest = stage(changes.except_rows(diff, held()), new_attempt(f"{work_dir}/rest")) if resumed else diff
+        if not rest.isEmpty():
+            store.append(rest)
+    archived = spark.table(archive).count() if tables.table_exists(spark, archive) else 0
+    if archived == before["archived"] and not diff.isEmpty():
         tables.save_table(diff, archive, path=archive_path)
+    stage(spark.range(1), f"{work_dir}/done")
     return diff
 
 
@@ -251,7 +291,7 @@ def convert_report(spark: SparkSession, csv_path: str, out_dir: str, formats: Se
     columns in a single aggregation (NULLs equal), giving each distinct row's
     count per copy; the multiset differences follow from those counts.
     """
-    source = files.scan_csv(spark, csv_path, schema)
+    source = stage(files.scan_csv(spark, csv_path, schema), f"{out_dir}/rows")
     copies, skipped = {}, {}
     for fmt in formats:
         try:

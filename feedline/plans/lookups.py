@@ -46,14 +46,15 @@ def adjust_delay(line, delay_time, lookup):
     """Row function: the delay in minutes plus the line's adjustment, or NULL.
 
     ``delay_time`` counts when, after removing quote runs at both ends, it is
-    a non-empty string of ASCII digits.
+    a non-empty string of ASCII digits; a result beyond 64 bits gives NULL.
     """
     if delay_time is None:
         return line, None
     digits = delay_time.strip("'\"")
     if not digits or not all("0" <= ch <= "9" for ch in digits):
         return line, None
-    return line, int(digits) + int(lookup.get(line, 0))
+    value = int(digits) + int(lookup.get(line, 0))
+    return line, value if value < 1 << 63 else None
 
 
 def map_with_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions import text
-from feedline.operators import changes, cleaning, ids, ordered, timeline
+from feedline.operators import changes, cleaning, ids, messages, ordered, timeline
 from feedline.operators.cleaning import REJECTION_RULES, REPORT_KEYS
 from feedline.sources import files
 from feedline.sources.storage import fresh_dir, read_table, read_table_or_empty
@@ -201,6 +201,12 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
     return loaded.orderBy(*order).limit(n)
 
 
+def encode_shard_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated rows as records of a sharded stream: the id as key, five fields as JSON text."""
+    fields = {"Record_id": "record_id", "TimeDetails": "timedetails", "Line": "line", "Status": "status", "Reason": "reason"}
+    return messages.encode_shard_records(_loaded(spark, tables_dir), "record_id", fields)
+
+
 # ---------------------------------------------------------------- sync checks
 
 def _normalised_sync_source(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -151,3 +151,51 @@ def test_publish_resends_only_rejected_records(spark):
     assert {v for k, v in attempts.items() if k not in ("17", "99")} == {(1, True)}
     assert shards.delivered(out).count() == 1199
     assert [r.PartitionKey for r in shards.failed(out).collect()] == ["99"]
+
+
+def test_load_with_two_keys_keeps_one_row_for_each(spark):
+    target, work = name("two_keys"), scratch()
+    got = jobs.incremental_load(raw_rows(spark, ROWS), target, work + "/1", keys=["line", "route"], at=AT)
+    assert sorted((r.record_id, r.line, r.timedetails) for r in got.collect()) == [
+        (1, "Amber", "02/01/2024 07:00"), (2, "Cobalt", "01/01/2024 08:00")]
+    assert jobs.incremental_load(raw_rows(spark, ROWS), target, work + "/2", keys=["line", "route"], at=AT).count() == 0
+
+
+def test_load_round_stopped_before_its_target_exists(spark):
+    work, target = scratch(), name("late_target")
+    staged = jobs.new_curated_rows(raw_rows(spark, ROWS), None, at=AT)
+    jobs.stage(staged, work + "/r0/attempt=a1")
+    jobs.load_round(raw_rows(spark, ROWS), target, work + "/r0", at=AT, target_path=work + "/t")
+    assert spark.table(target).count() == 3
+
+
+def test_sync_stopped_between_its_sinks_is_finished(spark, monkeypatch):
+    work, mirror, archive = scratch(), name("mirror"), name("archive")
+    columns = "line string, status string, reason string, delay_time string, route string"
+    # Made-up mirror rows: a valid one and a header line stored as text.
+    db = spark.createDataFrame([(dt.datetime(2024, 1, 1, 8), "Cobalt", "Good Service", None, None, "N")],
+                               "Timestamp timestamp_ntz, " + columns)
+    tables.save_table(db, mirror, path=work + "/mirror")
+    source = spark.createDataFrame([("01/01/2024 09:00", "Cobalt", "Minor Delays", "x", "5", "N")],
+                                   "Timestamp string, " + columns)
+    store = CatalogTableStore(mirror)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "save_table", stop)
+        with pytest.raises(RuntimeError):
+            jobs.sync_to_database(source, store, archive, work + "/s", archive_path=work + "/archive")
+    for _ in range(2):
+        jobs.sync_to_database(source, store, archive, work + "/s", archive_path=work + "/archive")
+        assert (spark.table(mirror).count(), spark.table(archive).count()) == (2, 1)
+
+
+def test_purge_removes_header_text(spark):
+    work, table = scratch(), name("texts")
+    # Made-up rows whose time column is text.
+    tables.save_table(spark.createDataFrame([("Timestamp", "a"), ("01/01/2024 09:00", "b"), (None, "c")],
+                                            "Timestamp string, line string"), table, path=work + "/t")
+    assert jobs.purge_invalid(CatalogTableStore(table), spark, work + "/p")
+    assert [r.line for r in spark.table(table).collect()] == ["b"]

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedline.functions import text
-from feedline.plans import status, streams
+from feedline.operators import arrivals, enrich
+from feedline.plans import lookups, status, streams
 from feedline.sources.csv_text import csv_records
 from oracle import normalise
 
@@ -34,3 +36,19 @@ def test_alerts_do_not_depend_on_how_the_table_is_cut_into_files(spark, data_roo
     raw.repartition(100, F.xxhash64("id")).write.parquet(f"{tmp_path}/line_status_raw.parquet")
     assert normalise(streams.stream_delay_alerts(spark, str(tmp_path)).collect()) == normalise(
         streams.stream_delay_alerts(spark, tables).collect())
+
+
+def test_arrays_with_other_elements_give_their_objects(spark):
+    # Made-up response bodies.
+    bodies = ['[{"id":"a"},5]', '[null,{"id":"b"}]', '{"id":"c"}', "[]", "[{", None, '["{}"]']
+    schema = T.StructType([T.StructField("id", T.StringType())])
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    got = arrivals.parse_json_records(rows, "body", schema).collect()
+    assert sorted((r.n, r.id) for r in got) == [(0, "a"), (1, "b"), (2, "c")]
+
+
+def test_row_functions_keep_large_integers(spark):
+    rows = spark.createDataFrame([("A", "9007199254740993"), ("A", None), ("A", "9" * 20)], "line string, delay_time string")
+    schema = T.StructType([T.StructField("line", T.StringType()), T.StructField("value", T.LongType())])
+    got = enrich.map_with_lookup(rows, lookups.adjust_delay, {}, ["line", "delay_time"], schema).collect()
+    assert [r.value for r in got] == [9007199254740993, None, None]
