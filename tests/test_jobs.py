@@ -172,7 +172,7 @@ def test_load_round_stopped_before_its_target_exists(spark):
 def test_sync_stopped_between_its_sinks_is_finished(spark, monkeypatch):
     work, mirror, archive = scratch(), name("mirror"), name("archive")
     columns = "line string, status string, reason string, delay_time string, route string"
-    # Made-up mirror rows: a valid one and a header line stored as text.
+    # Made-up mirror and source rows.
     db = spark.createDataFrame([(dt.datetime(2024, 1, 1, 8), "Cobalt", "Good Service", None, None, "N")],
                                "Timestamp timestamp_ntz, " + columns)
     tables.save_table(db, mirror, path=work + "/mirror")
