@@ -11,6 +11,9 @@ executor-side code self-contained (standard library, pandas, pyarrow).
 from __future__ import annotations
 
 import sys
+import types
+from collections.abc import Callable, Hashable
+from typing import Any
 
 from pyspark import cloudpickle
 
@@ -18,3 +21,20 @@ from pyspark import cloudpickle
 def ship_by_value(module_name: str) -> None:
     """Pickle functions defined in ``module_name`` by value when tasks are built."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def once_per_process(name: str, key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make()`` returned for ``key``, kept for later tasks of the same Python process.
+
+    Functions that travel by value get new module globals in every task, and globals filled on
+    the driver would travel with them. So what is kept hangs on a module that only this
+    process has. One object is kept for each ``name``; another ``key`` replaces it.
+    """
+    kept = vars(sys.modules.setdefault("_kept_in_process", types.ModuleType("_kept_in_process")))
+    if name not in kept or kept[name][0] != key:
+        kept.pop(name, None)
+        kept[name] = (key, make())
+    return kept[name][1]
+
+
+ship_by_value(__name__)
