@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm import ragged
 from feedline.llm import words as W
-from feedline.sources.executor import ship_by_value
+from feedline.sources.executor import once_per_process, ship_by_value
 
 ship_by_value(__name__)
 
@@ -234,15 +234,9 @@ class WordBpe:
         return [data[a:max(b - 1, a)] for a, b in zip(ends[:-1], ends[1:], strict=True)]
 
 
-_made: dict[int, WordBpe] = {}
-
-
 def _tokenizer(definition) -> WordBpe:
     """The tokenizer of this worker process, made on first use."""
-    if definition.id not in _made:
-        _made.clear()
-        _made[definition.id] = WordBpe(definition.value)
-    return _made[definition.id]
+    return once_per_process("word tokenizer", definition.id, lambda: WordBpe(definition.value))
 
 
 class Definition:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm import ragged
 from feedline.llm import words as W
-from feedline.sources.executor import ship_by_value
+from feedline.sources.executor import once_per_process, ship_by_value
 
 ship_by_value(__name__)
 
@@ -187,14 +187,10 @@ class PieceEncoder:
         return ids, ends[np.searchsorted(start, words.offsets)]
 
 
-_made: dict[int, PieceEncoder] = {}
-
-
 def _shard_batches(definition, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = definition.value
-        encoder = _made.setdefault(hash(text), None) or PieceEncoder(text)
-        _made[hash(text)] = encoder
+        encoder = once_per_process("piece encoder", text, lambda: PieceEncoder(text))
         held, docs, counts, size, before = [], [], [], 0, 0
 
         def flush() -> pa.RecordBatch:

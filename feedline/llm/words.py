@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from feedline.sources.executor import ship_by_value
+from feedline.sources.executor import once_per_process, ship_by_value
 
 ship_by_value(__name__)
 
@@ -24,7 +24,6 @@ SLICE_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_powers: dict[int, np.ndarray] = {}
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -42,15 +41,16 @@ def random_words(n: int, seed: int) -> np.ndarray:
     return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    steps = np.full(n, base, dtype=np.uint64)
+    steps[:1] = 1
+    return np.multiply.accumulate(steps)
+
+
 def _power_table(base: int, n: int) -> np.ndarray:
-    have = _powers.get(base)
-    if have is None or len(have) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
-        steps[0] = 1
-        have = np.multiply.accumulate(steps)
-        if n <= SLICE_BYTES + 1:
-            _powers[base] = have
-    return have[:n]
+    if n > SLICE_BYTES + 1:
+        return _powers(base, n)
+    return once_per_process(f"powers of {base}", SLICE_BYTES, lambda: _powers(base, SLICE_BYTES + 1))[:n]
 
 
 _SPACE = np.zeros(256, dtype=bool)
