@@ -159,13 +159,17 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _nearest_in_block(percent: int):
-    """Pair each member of one block with the most similar one of the other that is in another component."""
+    """Pair each member of one block with the most similar one of the other that is in another component.
+
+    Members of the other block that could be similar to any come back paired with themselves.
+    """
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = rows[rows.side == 0], rows[rows.side == 1]
+        left, right = rows[rows.side != 1], rows[rows.side != 0]
         a, b = [], []
         if len(left) and len(right):
             bits = np.frombuffer(b"".join(right.detail), dtype=np.uint8).reshape(len(right), -1)
             n, ids, comps = (right[c].to_numpy() for c in ("n_shingles", "id", "component_id"))
+            met = np.zeros(len(right), dtype=bool)
             for x in left.itertuples():
                 near = (comps != x.component_id) & (np.minimum(n, x.n_shingles) * 100
                                                     >= np.maximum(n, x.n_shingles) * percent)
@@ -175,6 +179,9 @@ def _nearest_in_block(percent: int):
                 if len(near):
                     a.append(x.id)
                     b.append(ids[near[(bits[near] == own).sum(axis=1).argmax()]])
+                    met[near] = True
+            a += ids[met].tolist()
+            b += ids[met].tolist()
         return pd.DataFrame({"a": np.array(a, dtype=np.int64), "b": np.array(b, dtype=np.int64)})
 
     return run
@@ -183,7 +190,7 @@ def _nearest_in_block(percent: int):
 def _links_in_block(percent: int):
     """Links between two blocks, found on full shingle sets; one link for each two components that meet."""
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        left, right = rows[rows.side == 0], rows[rows.side == 1]
+        left, right = rows[rows.side != 1], rows[rows.side != 0]
         a, b = [], []
         if len(left) and len(right):
             sets = [np.frombuffer(s, dtype=np.uint64) for s in right.detail]
@@ -229,7 +236,10 @@ def _open_members(members: DataFrame, found: DataFrame, nodes: DataFrame) -> Dat
 
 
 def _between_blocks(still: DataFrame, detail: DataFrame, compare) -> DataFrame:
-    """Run ``compare`` on every two blocks of each bucket; ``detail`` (id, detail) is what it looks at."""
+    """Run ``compare`` on every two blocks of each bucket; ``detail`` (id, detail) is what it looks at.
+
+    Rows of the first block have ``side`` 0, those of the second 1; a block that meets itself has 2.
+    """
     dealt = (still.join(detail, "id")
              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))))
@@ -238,12 +248,16 @@ def _between_blocks(still: DataFrame, detail: DataFrame, compare) -> DataFrame:
         "band", "id", "component_id", "n_shingles", "detail",
         F.when(turned, F.col("other")).otherwise(F.col("block")).alias("x"),
         F.when(turned, F.col("block")).otherwise(F.col("other")).alias("y"),
-        F.when(F.col("other") == F.col("block"), F.array(F.lit(0), F.lit(1)))
-        .otherwise(F.array(turned.cast("int"))).alias("sides")).withColumn("side", F.explode("sides")).drop("sides")
+        F.when(F.col("other") == F.col("block"), 2).otherwise(turned.cast("int")).alias("side"))
     return dealt.groupBy("band", "x", "y").applyInPandas(compare, "a long, b long").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _known(found: DataFrame) -> DataFrame:
+    """Components as links from each member to its smallest, which reach the same ids in fewer passes."""
+    return found.select(F.col("id").alias("a"), F.col("component_id").alias("b"))
+
+
 def _shingle_batches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,8 +281,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     three or more, members are first held against its smallest id only. Many buckets
     of a large group of near copies share that id. Members still apart are then held
     against the most similar one in their bucket, which joins such a group up over a few
-    links for each member. What remains apart is compared among itself on full shingle sets,
-    inside the task that holds a block of the bucket, which returns links and no candidates.
+    links for each member. Members whose signatures still allow a link are compared among
+    themselves on full shingle sets, inside the task that holds a block of the bucket, which
+    returns links and no candidates.
     """
     marks = materialize(sketch(docs, shingle_words))
     sets = materialize(
@@ -294,14 +309,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     if not still.isEmpty():
         near = materialize(_between_blocks(
             still, nodes.select("id", F.col("low_bits").alias("detail")), _nearest_in_block(percent)))
-        links = materialize(links.unionByName(_confirmed(near, texts, shingle_words, percent)))
-        found = connected_components(links)
-        still = _open_members(members, found, nodes)
+        found = connected_components(_known(found).unionByName(
+            _confirmed(near.where("a <> b"), texts, shingle_words, percent)))
+        possible = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        still = _open_members(members.join(possible, "id", "left_semi"), found, nodes)
     if not still.isEmpty():
         shingles = texts.join(still.select("id").distinct(), "id", "left_semi").mapInArrow(
             _shingle_batches(shingle_words), "id long, detail binary")
-        links = links.unionByName(_between_blocks(still, shingles, _links_in_block(percent)))
-        found = connected_components(links)
+        found = connected_components(_known(found).unionByName(
+            _between_blocks(still, shingles, _links_in_block(percent))))
     groups = (sets.join(found, "id", "left").select("set_a", "set_b", "copies", F.coalesce("component_id", "id").alias("c"), "id")
               .where("copies > 1 or c <> id").select("set_a", "set_b", "c"))
     return (marks.select("doc_id", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left")
