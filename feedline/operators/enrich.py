@@ -1,8 +1,7 @@
 """Enrichment of large tables from small lookup tables.
 
-A lookup side is broadcast only after its size has been checked against a
-row limit; beyond it the join shuffles, and keys that may hold a large share
-of the rows (one busy line) are spread over several tasks by salting.
+Joins carry no hints: Spark broadcasts a lookup side whose size in bytes allows it,
+and otherwise shuffles and splits keys that hold a large share of the rows (one busy line).
 """
 
 from __future__ import annotations
@@ -19,52 +18,24 @@ from feedline.sources.executor import ship_by_value
 
 ship_by_value(__name__)
 
-# Largest lookup side (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
 # Largest dictionary (entries) shipped to executors as a broadcast variable.
 SIDE_INPUT_MAX_ENTRIES = 1_000_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def _salted(large: DataFrame, small: DataFrame, on: Sequence[str], salts: int):
-    """Spread each key of ``large`` over ``salts`` tasks; replicate ``small`` to match.
-
-    The salt is a hash of the whole row, so a recomputed task assigns the same
-    salts again.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(salts))
-    big = large.withColumn("_salt", salt)
-    rep = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return big, rep, list(on) + ["_salt"]
-
-
-def lookup_join(large: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner",
-                max_broadcast_rows: int = BROADCAST_MAX_ROWS, salts: int = 16) -> DataFrame:
+def lookup_join(large: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``large`` to a lookup table on shared column(s) ``on``.
 
     The key columns appear once. NULL keys never match; duplicate lookup keys
-    multiply rows. The lookup side is broadcast when it has at most
-    ``max_broadcast_rows`` rows, else both sides are salted so a hot key is
-    split over ``salts`` tasks.
+    multiply rows.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(small, max_broadcast_rows):
-        return large.join(F.broadcast(small), keys, how)
-    big, rep, salted_keys = _salted(large, small, keys, salts)
-    return big.join(rep, salted_keys, how).drop("_salt")
+    return large.join(small, [on] if isinstance(on, str) else list(on), how)
 
 
 def broadcast_add(df: DataFrame, key: str, value: str | F.Column, lookup: DataFrame, lookup_key: str,
-                  lookup_value: str, out: str, default: int = 0,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  lookup_value: str, out: str, default: int = 0) -> DataFrame:
     """Add ``lookup[key]`` to ``value`` (or ``default`` for an unknown key); keep every row."""
     side = lookup.select(F.col(lookup_key).alias("_k"), F.col(lookup_value).alias("_add"))
-    joined = lookup_join(df, side.withColumnRenamed("_k", key), key, "left", max_broadcast_rows)
+    joined = lookup_join(df, side.withColumnRenamed("_k", key), key, "left")
     v = F.col(value) if isinstance(value, str) else value
     return joined.withColumn(out, v + F.coalesce(F.col("_add"), F.lit(default))).drop("_add")
 

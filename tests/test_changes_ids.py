@@ -59,16 +59,27 @@ def test_unique_ids(spark):
     assert ids.assign_unique_ids(df).agg(F.min("uid")).first()[0] >= 0
 
 
-def test_broadcast_add_and_salted_join_agree(spark, capsys):
+def test_lookup_joins_agree_whether_broadcast_or_shuffled(spark, capsys, scratch):
     pairs = spark.createDataFrame([("A", 10), ("B", 20), ("C", 30), ("Z", 5), ("A", 10)], "key string, value bigint")
     lookup = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "key string, add bigint")
     added = enrich.broadcast_add(pairs, "key", "value", lookup, "key", "add", "out").select("key", "out")
     assert normalise(added.collect()) == normalise([("A", 11), ("B", 22), ("C", 33), ("Z", 5), ("A", 11)])
-    joined = enrich.lookup_join(pairs, lookup, "key")
-    salted = enrich.lookup_join(pairs, lookup, "key", max_broadcast_rows=0, salts=4)
-    assert normalise(joined.collect()) == normalise(salted.select(*joined.columns).collect())
+    lookup.write.parquet(scratch + "/lookup")
+    stored = spark.read.parquet(scratch + "/lookup")
+    expected = normalise([("A", 10, 1), ("B", 20, 2), ("C", 30, 3), ("A", 10, 1)])
+    joined = enrich.lookup_join(pairs, stored, "key")
+    assert normalise(joined.collect()) == expected
     joined.explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = enrich.lookup_join(pairs, stored, "key")
+        assert normalise(shuffled.collect()) == expected
+        shuffled.explain()
+        assert "BroadcastHashJoin" not in capsys.readouterr().out
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
 
 
 def test_map_with_lookup_matches_broadcast_add(spark):
