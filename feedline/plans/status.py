@@ -253,6 +253,11 @@ def latest_status_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.latest_state(_rows(spark, tables_dir))
 
 
+def line_status_snapshot_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line's state at each full hour, as a regular grid for dashboards."""
+    return timeline.hourly_snapshots(_states(spark, tables_dir))
+
+
 def hourly_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per line and hour of day, the share of report times in the delayed state."""
     return timeline.hourly_profile(_states(spark, tables_dir))
