@@ -3,10 +3,11 @@
 The model is log-bilinear: a context's vector is a linear function of the
 vectors of the two classes before it, and its products with all class vectors,
 normalised, give the next class's probability. Frequent words are classes of
-their own; all other words share a fixed number of hashed classes, inside which a
-word's probability is its smoothed share of the class. The weights are learnt in
-numpy by noise-contrastive estimation from class trigram counts of the whole
-training part of the collection.
+their own; all other words share hashed classes, inside which a word's
+probability is its smoothed share of the class. The number of classes grows with
+the words counted. The weights are learnt by noise-contrastive estimation from every
+token of the training part: each task learns from the texts it reads, and the
+tasks' weights are averaged, class by class.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from feedline.sources.storage import materialize
 
 ship_by_value(__name__)
 
-#: Classes: the text boundary, then frequent words, then hashed groups of all others.
-OWN_CLASSES = 95
-SHARED_CLASSES = 32
-CLASSES = 1 + OWN_CLASSES + SHARED_CLASSES
+#: Length of the learnt vectors.
+WIDTH = 24
+#: Tokens and noise classes of one learning step.
+STEP_TOKENS, STEP_NOISE = 2048, 64
+RATE = 0.05
 #: Counts of this many frequent words travel to every task; the others' counts are joined.
 HEAD_WORDS = 1 << 18
 #: Distinct words a task holds before it hands their counts on.
@@ -76,6 +78,30 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"))
 
 
+@dataclass
+class Classes:
+    """Class 0 is the text boundary; then come ``own`` frequent words, then ``shared`` groups of all others."""
+
+    own: int
+    shared: int
+
+    @property
+    def total(self) -> int:
+        return 1 + self.own + self.shared
+
+    def of_shared(self, hashes: np.ndarray) -> np.ndarray:
+        return (1 + self.own + (hashes % np.uint64(self.shared)).astype(np.int64)).astype(np.int32)
+
+
+def classes_for(distinct: int) -> Classes:
+    """Classes for so many distinct words.
+
+    The tables over pairs of classes then grow a little slower than the words do.
+    """
+    own = 400 + int(2 * distinct**0.4)
+    return Classes(own, own // 3)
+
+
 @dataclass
 class Head:
     """Frequent words: hashes in ascending order, their counts and their classes."""
@@ -83,31 +109,28 @@ class Head:
     words: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
+    layout: Classes
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.words, hashes), max(len(self.words) - 1, 0))
         return at, self.words[at] == hashes if len(self.words) else np.zeros(len(hashes), bool)
 
 
-def shared_class(hashes: np.ndarray) -> np.ndarray:
-    return (1 + OWN_CLASSES + (hashes % np.uint64(SHARED_CLASSES)).astype(np.int64)).astype(np.int16)
-
-
-def _head(counts: DataFrame) -> Head:
-    top = counts.where(f"word <> {END}").orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
+def _head(counts: DataFrame, layout: Classes) -> Head:
+    top = counts.where(f"word <> {END}").orderBy(F.desc("n"), "word").limit(max(HEAD_WORDS, layout.own)).toArrow()
     words = top.column("word").to_numpy().view(np.uint64)
-    classes = shared_class(words)
-    classes[:OWN_CLASSES] = 1 + np.arange(len(classes[:OWN_CLASSES]))
+    classes = layout.of_shared(words)
+    classes[:layout.own] = 1 + np.arange(len(classes[:layout.own]))
     order = np.argsort(words)
-    return Head(words[order], top.column("n").to_numpy()[order], classes[order])
+    return Head(words[order], top.column("n").to_numpy()[order], classes[order], layout)
 
 
 def _class_runs(part: pa.RecordBatch, head: Head):
-    """Word hashes with their place in ``head``, and every token's (two classes before, class)."""
+    """Word hashes with their place in ``head``, and for every token the two classes before it and its own."""
     words = W.find_words(part.column("text"), fold_case=True)
     hashes = words.hashes()
     at, known = head.find(hashes)
-    classes = shared_class(hashes)
+    classes = head.layout.of_shared(hashes)
     classes[known] = head.classes[at[known]]
     # Each text: two boundary classes, its words, and the boundary that ends it.
     counts = words.counts
@@ -117,65 +140,123 @@ def _class_runs(part: pa.RecordBatch, head: Head):
     token = np.ones(len(line), dtype=bool)
     token[begin] = token[begin + 1] = False
     token = np.flatnonzero(token)
-    cells = (line[token - 2] * CLASSES + line[token - 1]) * CLASSES + line[token]
-    return words, hashes, at, known, cells
+    return words, hashes, at, known, (line[token - 2], line[token - 1], line[token])
 
 
-def _trigram_batches(head) -> Callable:
+@dataclass
+class Weights:
+    """One row per class: its vectors as the class before, as the one before that and as the next, and its bias."""
+
+    rows: np.ndarray
+
+    @property
+    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        return self.rows[:, :WIDTH], self.rows[:, WIDTH:2 * WIDTH], self.rows[:, 2 * WIDTH:3 * WIDTH], self.rows[:, -1]
+
+
+def first_weights(share: np.ndarray) -> Weights:
+    """Weights that know only how frequent each class is."""
+    rows = np.random.default_rng(5).normal(0, 0.1, (len(share), 3 * WIDTH + 1)).astype(np.float32)
+    rows[:, -1] = np.log(share)
+    return Weights(rows)
+
+
+class Learner:
+    """Noise-contrastive learning: tell each token's class from classes drawn by their frequency."""
+
+    def __init__(self, weights: Weights, share: np.ndarray):
+        self.weights = Weights(weights.rows.copy())
+        self.squares = np.full_like(weights.rows, 1e-6)
+        self.noise_log = np.log(share * STEP_NOISE).astype(np.float32)
+        self.noise_ends = np.cumsum(share)
+        self.seen = np.zeros(len(share))
+        self.rng = np.random.default_rng(5)
+
+    def learn(self, two: np.ndarray, one: np.ndarray, true: np.ndarray) -> None:
+        """Learn once from every token, in random order."""
+        self.seen += np.bincount(true, minlength=len(self.seen))
+        order = self.rng.permutation(len(true))
+        for at in range(0, len(order), STEP_TOKENS):
+            take = order[at:at + STEP_TOKENS]
+            self._step(two[take], one[take], true[take])
+
+    def _step(self, two: np.ndarray, one: np.ndarray, true: np.ndarray) -> None:
+        near, far, out, bias = self.weights.parts
+        false = np.minimum(np.searchsorted(self.noise_ends, self.rng.random(STEP_NOISE)), len(bias) - 1)
+        context, goal, noise = near[one] + far[two], out[true], out[false]
+        missed = -1 / (1 + np.exp((context * goal).sum(axis=1) + bias[true] - self.noise_log[true]))
+        fooled = 1 / (1 + np.exp(self.noise_log[false] - bias[false] - context @ noise.T))
+        back = missed[:, None] * goal + fooled @ noise
+        grad = np.concatenate([
+            self._sum(one, back), self._sum(two, back),
+            self._sum(np.concatenate([true, false]), np.concatenate([missed[:, None] * context, fooled.T @ context])),
+            self._sum(np.concatenate([true, false]), np.concatenate([missed, fooled.sum(axis=0)])[:, None]),
+        ], axis=1) / np.float32(len(true))
+        self.squares += grad * grad
+        self.weights.rows -= RATE * grad / np.sqrt(self.squares)
+
+    def _sum(self, classes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        n, width = len(self.seen), values.shape[1]
+        cells = (classes[:, None] * width + np.arange(width)).ravel()
+        return np.bincount(cells, weights=values.ravel(), minlength=n * width).reshape(n, width).astype(np.float32)
+
+
+def _learn_batches(sent) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES**3, dtype=np.int64)
+        head, weights, share = sent.value
+        learner = Learner(weights, share)
         for batch in batches:
             for part in W.slices(batch):
-                total += np.bincount(_class_runs(part, head.value)[-1], minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], names=["cell", "n"])
+                learner.learn(*_class_runs(part, head)[-1])
+        seen = np.flatnonzero(learner.seen)
+        n = learner.seen[seen]
+        sums = np.ascontiguousarray((learner.weights.rows[seen] * n[:, None]).T)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n), *map(pa.array, sums)],
+                                         names=["class", "n", *(f"w{k}" for k in range(len(sums)))])
 
     return run
 
 
-def train(cells: np.ndarray, counts: np.ndarray, width: int = 24, steps: int = 1000, batch: int = 1024,
-          noise: int = 64, rate: float = 0.03) -> np.ndarray:
-    """Learn the model; return log10 probabilities of shape (context, class).
+def train(taught: DataFrame, head: Head, share: np.ndarray) -> Weights:
+    """Learn from all texts; a class's weights are the mean over the tasks, by how often each saw it."""
+    weights = first_weights(share)
+    names = [f"w{k}" for k in range(weights.rows.shape[1])]
+    schema = ", ".join(["class long", "n double", *(f"{k} double" for k in names)])
+    sent = taught.sparkSession.sparkContext.broadcast((head, weights, share))
+    learnt = (taught.select("text").mapInArrow(_learn_batches(sent), schema).groupBy("class")
+              .agg(*((F.sum(k) / F.sum("n")).alias(k) for k in names)).toArrow())
+    weights.rows[learnt.column("class").to_numpy()] = np.stack([learnt.column(k).to_numpy() for k in names], axis=1)
+    return weights
+
+
+@dataclass
+class NextClass:
+    """log10 probabilities of the next class, as a sum over pairs of classes.
 
-    Each step draws trigrams in proportion to their counts and noise classes in
-    proportion to class frequency, and learns to tell them apart.
+    A context's vector is a sum, so the normaliser of all contexts is one product of two matrices.
     """
-    rng = np.random.default_rng(5)
-    share = np.bincount(cells % CLASSES, weights=counts, minlength=CLASSES) + 1.0
-    share /= share.sum()
-    noise_log = np.log(share * noise).astype(np.float32)
-    one_hot = np.eye(CLASSES, dtype=np.float32)
-    p = {k: rng.normal(0, 0.1, (CLASSES, width)).astype(np.float32) for k in ("near", "far", "out")}
-    p["bias"] = np.log(share).astype(np.float32)
-    first = {k: np.zeros_like(v) for k, v in p.items()}
-    second = {k: np.zeros_like(v) for k, v in p.items()}
-    ends, noise_ends = np.cumsum(counts), np.cumsum(share)
-    for step in range(1, steps + 1 if len(cells) else 1):
-        drawn = cells[np.searchsorted(ends, rng.random(batch) * ends[-1], side="right")]
-        two, one, true = one_hot[drawn // CLASSES**2], one_hot[drawn // CLASSES % CLASSES], one_hot[drawn % CLASSES]
-        false = one_hot[np.minimum(np.searchsorted(noise_ends, rng.random(noise)), CLASSES - 1)].sum(axis=0)
-        context = one @ p["near"] + two @ p["far"]
-        real = 1 / (1 + np.exp(noise_log - p["bias"] - context @ p["out"].T))
-        miss = real * false - (1 - real) * true
-        back = miss @ p["out"]
-        grads = {"near": one.T @ back, "far": two.T @ back, "out": miss.T @ context, "bias": miss.sum(axis=0)}
-        for k, g in grads.items():
-            g /= batch
-            first[k] += 0.1 * (g - first[k])
-            second[k] += 0.001 * (g * g - second[k])
-            p[k] -= rate * (1 - step / (steps + 1)) * (first[k] / (1 - 0.9**step)) / (
-                np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
-    context = (p["far"][:, None] + p["near"][None]).reshape(-1, width)
-    score = context @ p["out"].T + p["bias"]
-    score -= score.max(axis=1, keepdims=True)
-    score -= np.log(np.exp(score).sum(axis=1, keepdims=True))
-    return (score / np.log(10)).astype(np.float32)
+
+    near: np.ndarray
+    far: np.ndarray
+    norm: np.ndarray
+
+    def log(self, two: np.ndarray, one: np.ndarray, true: np.ndarray) -> np.ndarray:
+        return self.near[one, true] + self.far[two, true] - self.norm[two, one]
+
+
+def next_class(weights: Weights) -> NextClass:
+    near, far, out, bias = weights.parts
+    near, far = near @ out.T + bias, far @ out.T
+    near -= near.max(axis=1, keepdims=True)
+    far -= far.max(axis=1, keepdims=True)
+    norm = np.log(np.maximum(np.exp(far) @ np.exp(near).T, np.float32(1e-37)))
+    return NextClass(*(x / np.float32(np.log(10)) for x in (near, far, norm)))
 
 
 @dataclass
 class Model:
     head: Head
-    log_next: np.ndarray
+    next: NextClass
     #: log10 of the smoothed word total of each class.
     log_class: np.ndarray
 
@@ -190,15 +271,15 @@ def _score_batches(model) -> Callable:
 
 
 def _score(part: pa.RecordBatch, model: Model) -> pa.RecordBatch:
-    words, hashes, at, known, cells = _class_runs(part, model.head)
+    words, hashes, at, known, (two, one, classes) = _class_runs(part, model.head)
+    own = model.head.layout.own
     tokens = np.concatenate([[0], np.cumsum(words.counts + 1)])
-    nexts = W.per_group(model.log_next.ravel()[cells].astype(np.float64), tokens)
-    classes = cells % CLASSES
-    inner = W.per_group(np.where(classes > OWN_CLASSES, model.log_class[classes], 0.0), tokens)
+    nexts = W.per_group(model.next.log(two, one, classes).astype(np.float64), tokens)
+    inner = W.per_group(np.where(classes > own, model.log_class[classes], 0.0), tokens)
     head_log = np.zeros(len(hashes))
     head_log[known] = np.log10(model.head.counts[at[known]] + 1.0)
     shared = np.zeros(len(hashes), dtype=bool)
-    shared[known] = model.head.classes[at[known]] > OWN_CLASSES
+    shared[known] = model.head.classes[at[known]] > own
     rare = np.flatnonzero(~known)
     places = np.searchsorted(rare, words.first)
     return pa.RecordBatch.from_arrays([
@@ -224,18 +305,24 @@ def score_texts(docs: DataFrame, held_out: F.Column) -> DataFrame:
     counts = materialize(count_words(taught))
     total, distinct, ends = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0))).first()
-    head = _head(counts)
-    sent = spark.sparkContext.broadcast(head)
-    trigrams = taught.mapInArrow(_trigram_batches(sent), "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    cells, seen = trigrams.column("cell").to_numpy().astype(np.int64), trigrams.column("n").to_numpy()
-    order = np.argsort(cells)
-    own = head.words[head.classes <= OWN_CLASSES].view(np.int64).tolist()
-    group = F.pmod(F.conv(F.hex("word"), 16, 10).cast("decimal(20,0)"), F.lit(SHARED_CLASSES)).cast("int")
-    sizes = {r[0]: r[1] + r[2] + 1 for r in counts.where(~F.col("word").isin([END, *own])).groupBy(group)
-             .agg(F.sum("n"), F.count("*")).collect()}
-    log_class = np.zeros(CLASSES)
-    log_class[1 + OWN_CLASSES:] = np.log10([sizes.get(k, 1) for k in range(SHARED_CLASSES)])
-    model = spark.sparkContext.broadcast(Model(head, train(cells[order], seen[order]), log_class))
+    layout = classes_for(distinct)
+    head = _head(counts, layout)
+    own = head.classes <= layout.own
+    # A word's hash is an unsigned number; its shared class is the remainder.
+    group = F.pmod(F.conv(F.hex("word"), 16, 10).cast("decimal(20,0)"), F.lit(layout.shared)).cast("int")
+    listed = spark.createDataFrame(pa.table({"word": head.words[own].view(np.int64)}))
+    sizes = np.zeros((layout.shared, 2))
+    for k, n, kinds in (counts.where(f"word <> {END}").join(F.broadcast(listed), "word", "left_anti").groupBy(group)
+                        .agg(F.sum("n"), F.count("*")).collect()):
+        sizes[k] = n, kinds
+    log_class = np.zeros(layout.total)
+    log_class[1 + layout.own:] = np.log10(sizes.sum(axis=1) + 1)
+    share = np.ones(layout.total)
+    share[0] += ends
+    share[head.classes[own]] += head.counts[own]
+    share[1 + layout.own:] += sizes[:, 0]
+    weights = train(taught, head, share / share.sum())
+    model = spark.sparkContext.broadcast(Model(head, next_class(weights), log_class))
 
     scored = materialize(docs.mapInArrow(
         _score_batches(model), "doc_id long, held_out boolean, n_tokens long, head_known long, head_log double, "

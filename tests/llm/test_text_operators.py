@@ -137,11 +137,26 @@ def test_language_model_baseline_and_normalised_model(docs, nothing):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(x in seen for x in own), total)
         assert math.isclose(r.base_score, sum(math.log10((seen[x] + 1) / (total + len(seen) + 1)) for x in own), rel_tol=1e-9)
         assert r.score < 0
-    table = lm_scoring.train(np.arange(5), np.ones(5, dtype=np.int64), steps=5)
-    assert np.allclose((10.0 ** table).sum(axis=1), 1, atol=1e-3)
+    share = np.full(6, 1 / 6)
+    learner = lm_scoring.Learner(lm_scoring.first_weights(share), share)
+    learner.learn(*np.random.default_rng(1).integers(0, 6, (3, 5000)))
+    two, one, true = np.indices((6, 6, 6))
+    assert np.allclose((10.0 ** lm_scoring.next_class(learner.weights).log(two, one, true)).sum(axis=2), 1, atol=1e-3)
     assert lm_scoring.score_texts(nothing, held).count() == 0
 
 
+def test_language_model_learns_contexts_of_words_beyond_the_commonest(spark):
+    """In these invented texts 400 equally common words come in fixed pairs, so half of all words are foreseeable."""
+    rnd = random.Random(4)
+    texts = [" ".join(f"a{k} b{k}" for k in (rnd.randrange(200) for _ in range(100))) for _ in range(6000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    gain = lm_scoring.score_texts(docs, F.col("doc_id") % 7 == 2).where("held_out").agg(
+        F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert gain > 0.8
+    few, many = lm_scoring.classes_for(10**5), lm_scoring.classes_for(10**7)
+    assert many.own > 2 * few.own and many.shared > 2 * few.shared
+
+
 def test_mix_meets_targets(docs, nothing):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == len(made_up_rows())
