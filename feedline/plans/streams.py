@@ -61,8 +61,8 @@ def stream_line_delay_windows(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_delay_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """An alert each time a line goes from good service to a delay, in landing order."""
-    return report_streams.run_delay_alerts(landed_stream(spark, tables_dir, "line_status_raw", in_order=True),
+    """An alert each time a line goes from good service to a delay, in id order."""
+    return report_streams.run_delay_alerts(landed_stream(spark, tables_dir, "line_status_raw"),
                                            fresh_dir(spark, "delay-alerts"),
                                            fresh_dir(spark, "delay-alerts-checkpoint"))
 

@@ -2,29 +2,28 @@
 
 - :func:`line_delay_windows`: hourly event-time windows of distinct reports per line.
 - :func:`delay_alerts`: an alert whenever a line goes from good service to a delay,
-  in landing order, keeping one small state per line.
+  in id order, however the rows landed.
 - :func:`reports_to_curated` / :func:`csv_files_to_curated`: the incremental load run
   on every micro-batch, surviving restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedline.functions import text
 from feedline.operators import cleaning
 from feedline.operators.cleaning import REPORT_KEYS
+from feedline.operators.ordered import BLOCK, with_range_blocks
 from feedline.plans import jobs
 from feedline.sources import csv_text, files
 from feedline.sources.executor import ship_by_value
 from feedline.sources.storage import new_attempt
-from feedline.streaming.common import read_latest_version, run_available, write_version
+from feedline.streaming.common import read_all_versions, read_latest_version, run_available, write_version
 
 ship_by_value(__name__)
 
@@ -40,10 +39,6 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
     T.StructField("status", T.StringType()),
 ])
-ALERT_STATE = T.StructType([
-    T.StructField("last_id", T.LongType()),
-    T.StructField("last_delayed", T.BooleanType()),
-])
 
 GOOD_SERVICE = text.GOOD_SERVICE
 
@@ -86,42 +81,37 @@ def run_line_delay_windows(raw: DataFrame, out_root: str, checkpoint: str) -> Da
 
 # --------------------------------------------------------------- delay alerts
 
-def _alerts_for_line(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    last_id, last_delayed = state.get if state.exists else (None, False)
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("id").sort_values("id")
-    if last_id is not None:
-        rows = rows[rows["id"] > last_id]
-    if rows.empty:
-        return
-    delayed = (rows["status"] != GOOD_SERVICE).to_numpy()
-    previous = [bool(last_delayed)] + list(delayed[:-1])
-    alerts = rows[[d and not p for d, p in zip(delayed, previous)]]
-    state.update((int(rows["id"].iloc[-1]), bool(delayed[-1])))
-    if not alerts.empty:
-        yield alerts[["id", "line", "status"]]
-
-
-def delay_alerts(raw: DataFrame) -> DataFrame:
-    """Alerts (id, line, stripped status) when a line goes from good service to a delay.
-
-    Rows are taken in ascending id (landing order) per line. The state per
-    line is its last id and whether that row was delayed: a row at or below
-    the last id (a re-landed copy) is ignored, so state stays one small row
-    per line however long the stream runs.
+def delay_alerts(rows: DataFrame) -> DataFrame:
+    """Rows (id, line, status) at which a line goes from good service, or nothing, to a delay.
+
+    ``rows`` has one row per id. Each row is compared with its line's previous one
+    inside a range of ids; a line's first row in a range is compared with the line's
+    last row before that range. So no task needs all rows of a busy line.
+    """
+    order = F.col("id").asc_nulls_last()
+    blocked = with_range_blocks(rows.withColumn("delayed", F.col("status") != GOOD_SERVICE), [order])
+    last = blocked.groupBy("line", BLOCK).agg(F.max_by("delayed", F.struct(F.col("id").isNull(), "id")).alias("last"))
+    carry = last.select("line", BLOCK, F.lag("last").over(Window.partitionBy("line").orderBy(BLOCK)).alias("carry"))
+    inside = blocked.withColumn("before", F.lag("delayed").over(Window.partitionBy(BLOCK, "line").orderBy(order)))
+    starts = inside.filter(F.col("before").isNull()).join(carry, ["line", BLOCK]).withColumn("before", F.col("carry"))
+    compared = inside.filter(F.col("before").isNotNull()).unionByName(starts.drop("carry"))
+    return compared.filter(F.col("delayed") & ~F.coalesce("before", F.lit(False))).select("id", "line", "status")
+
+
+def run_delay_alerts(raw: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+    """Store the rows that have landed under ``out_root``; return the alerts of all rows stored so far.
+
+    A row that lands late, with an id below earlier ones, can add an alert and make a later
+    one void, so alerts are worked out anew from the stored rows. Of rows with the same id,
+    the one in the earliest micro-batch counts.
     """
     rows = raw.select("id", "line", text.strip_quote_runs("status").alias("status")).filter(
         F.col("line").isNotNull() & F.col("status").isNotNull()
     )
-    return rows.groupBy("line").applyInPandasWithState(
-        _alerts_for_line, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def run_delay_alerts(raw: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
-    """Run :func:`delay_alerts` into a Parquet sink (exactly once per checkpoint)."""
-    writer = delay_alerts(raw).writeStream.outputMode("append").format("parquet").option("path", out_path)
-    run_available(writer, checkpoint)
-    return raw.sparkSession.read.schema(ALERT_SCHEMA).parquet(out_path)
+    run_available(rows.writeStream.foreachBatch(lambda df, batch_id: write_version(df, out_root, batch_id)), checkpoint)
+    stored = read_all_versions(raw.sparkSession, out_root, ALERT_SCHEMA)
+    first = stored.groupBy("id").agg(F.min(F.struct("batch", "line", "status")).alias("first"))
+    return delay_alerts(first.select("id", "first.line", "first.status"))
 
 
 # ---------------------------------------------------------- curated loading

@@ -57,6 +57,16 @@ def test_delay_alerts_across_batches_and_restart(spark):
     assert normalise(got) == normalise([(2, "A", "Minor Delays"), (3, "B", "Severe Delays"), (6, "A", "Part Closure")])
 
 
+def test_delay_alerts_take_in_rows_that_land_late(spark):
+    land = Landing(spark, RAW_SCHEMA)
+    land.land([status_row(1, 8, "A", "Good Service"), status_row(5, 9, "A", "Minor Delays"), status_row(9, 9, "A", "Part Closure")])
+    out, ckpt = land.dir("alerts"), land.dir("ckpt")
+    assert normalise(report_streams.run_delay_alerts(land.stream(), out, ckpt).collect()) == normalise([(5, "A", "Minor Delays")])
+    land.land([status_row(3, 8, "A", "Severe Delays"), status_row(7, 9, "A", "Good Service")])
+    got = report_streams.run_delay_alerts(land.stream(), out, ckpt).collect()
+    assert normalise(got) == normalise([(3, "A", "Severe Delays"), (9, "A", "Part Closure")])
+
+
 def test_delay_windows_count_late_rows_once(spark):
     land = Landing(spark, RAW_SCHEMA)
     land.land([status_row(1, 8, "A", "Good Service"), status_row(2, 9, "A", "Minor Delays")])
