@@ -26,16 +26,14 @@ from feedline.sources.storage import materialize
 ship_by_value(__name__)
 
 PERMUTATIONS = 114
+#: Most signature values in a band.
 BAND_ROWS = 6
-#: Two documents at a similarity of 0.8 share none of the 38 bands once in 100,000 times.
-BANDS = 2 * PERMUTATIONS // BAND_ROWS
+#: Two documents at the wanted similarity share no band this often at most.
+MISSED = 1e-5
 #: Members of one band bucket compared with each other in one go.
 BLOCK = 1024
 #: Shingles that the members of one block hold together, about.
 BLOCK_SHINGLES = 2_000_000
-#: A pair whose signatures agree less than this far below the threshold is not looked at
-#: further: over four standard deviations of the agreement at the threshold.
-MARGIN = 0.12
 
 _SHUFFLED = np.argsort(W.random_words(2 * PERMUTATIONS, 31))
 _XOR = (W.random_words(PERMUTATIONS, 11) >> np.uint64(32)).astype(np.uint32)[:, None]
@@ -43,6 +41,22 @@ _ODD = (W.random_words(PERMUTATIONS, 13) >> np.uint64(32)).astype(np.uint32)[:,
 _PART = 1 << 15  # shingles hashed at once
 
 
+def band_rows(percent: int) -> int:
+    """Signature values in a band: the lower the similarity, the fewer, so that links are still found."""
+    for rows in range(BAND_ROWS, 0, -1):
+        if (1 - (percent / 100) ** rows) ** (2 * PERMUTATIONS // rows) <= MISSED:
+            return rows
+    raise ValueError(f"signatures of {2 * PERMUTATIONS} values cannot find a similarity of {percent} %")
+
+
+def least_agreement(percent: int) -> float:
+    """A pair whose signatures agree less is not looked at further.
+
+    It is over four standard deviations below the agreement expected at the wanted similarity.
+    """
+    return percent / 100 - 0.3 * (percent / 100 * (1 - percent / 100)) ** 0.5
+
+
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     """Each text's sorted distinct shingle hashes; a text of fewer words is one shingle."""
     words = W.find_words(column, fold_case=True)
@@ -155,7 +169,7 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     joined = (pairs.join(side.toDF("a", "n_a", "bits_a"), "a").join(side.toDF("b", "n_b", "bits_b"), "b")
               .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
     return joined.select("a", "b", "bits_a", "bits_b").mapInArrow(
-        _likely_batches(percent / 100 - MARGIN), "a long, b long")
+        _likely_batches(least_agreement(percent)), "a long, b long")
 
 
 def _nearest_in_block(percent: int):
@@ -175,7 +189,7 @@ def _nearest_in_block(percent: int):
                                                     >= np.maximum(n, x.n_shingles) * percent)
                 near = np.flatnonzero(near)
                 own = np.frombuffer(x.detail, dtype=np.uint8)
-                near = near[_agreeing(bits[near], own, percent / 100 - MARGIN)]
+                near = near[_agreeing(bits[near], own, least_agreement(percent))]
                 if len(near):
                     a.append(x.id)
                     b.append(ids[near[(bits[near] == own).sum(axis=1).argmax()]])
@@ -285,6 +299,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     themselves on full shingle sets, inside the task that holds a block of the bucket, which
     returns links and no candidates.
     """
+    rows = band_rows(percent)
     marks = materialize(sketch(docs, shingle_words))
     sets = materialize(
         marks.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
@@ -292,8 +307,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = (marks.join(sets.select("set_a", "set_b", "id"), ["set_a", "set_b"]).where("doc_id = id")
              .select("id", "n_shingles", "low_bits").dropDuplicates(["id"]))
     nodes = materialize(nodes)
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
-        k, F.substring("low_bits", k * BAND_ROWS + 1, F.lit(BAND_ROWS)))))
+    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(2 * PERMUTATIONS // rows - 1)), lambda k: F.xxhash64(
+        k, F.substring("low_bits", k * rows + 1, F.lit(rows)))))
     keyed = nodes.select("id", band.alias("band"))
     buckets = materialize(keyed.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("a"), F.count("*").alias("size"))
                           .where("size > 1"))

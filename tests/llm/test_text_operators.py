@@ -157,6 +157,15 @@ def test_language_model_learns_contexts_of_words_beyond_the_commonest(spark):
     assert many.own > 2 * few.own and many.shared > 2 * few.shared
 
 
+def test_near_duplicates_at_a_low_similarity(spark):
+    """Invented pairs of texts that share 20 of 40 words, exactly half."""
+    assert near_dedup.band_rows(80) == 6 and near_dedup.band_rows(50) < 6
+    rows = [(2 * k + side, " ".join([f"s{k}x{i}" for i in range(20)] + [f"o{k}x{side}x{i}" for i in range(10)]))
+            for k in range(60) for side in (0, 1)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 1, 50).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_mix_meets_targets(docs, nothing):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == len(made_up_rows())
