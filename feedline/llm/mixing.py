@@ -148,10 +148,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_p
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_percent: int = 150,
                     shards: int = 8, seed: int = 1) -> DataFrame:
-    """The mix itself: rows of ``docs``, repeated as planned, each shard in its own shuffled order."""
+    """The mix itself: rows of ``docs``, repeated as planned, each shard in partitions of its own and shuffled."""
     plan = mix_sources(docs, weights, total_percent, shards, seed).select(
         F.col("doc_id").alias("_id"), F.col("place").alias("_place"), F.posexplode("shards").alias("_pass", "_shard"))
     plan = plan.dropDuplicates(["_id", "_place", "_pass"])
     place = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
     joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]) & (place == plan["_place"]))
-    return joined.sortWithinPartitions("_shard", F.xxhash64("_place", "_pass")).select(*[docs[c] for c in docs.columns])
+    # Each shard has partitions of its own, which cut its shuffled order into equal ranges of the key.
+    cuts = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    key = F.xxhash64("_place", "_pass")
+    cut = F.shiftright((F.shiftright(key, 33) + F.lit(1 << 30)) * F.lit(cuts).cast("long"), 31)
+    placed = joined.repartitionById(shards * cuts, (F.col("_shard") * cuts + cut).cast("int"))
+    return placed.sortWithinPartitions(key).select(*[docs[c] for c in docs.columns])

@@ -181,6 +181,14 @@ def test_mix_meets_targets(docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_writes_each_shard_apart(spark, docs):
+    planned = mixing.mix_sources(docs).select("doc_id", F.explode("shards").alias("shard"))
+    cuts = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    written = mixing.mixed_documents(docs).select("doc_id", F.floor(F.spark_partition_id() / cuts).alias("shard"))
+    known = "doc_id is not null and doc_id <> 3"  # document 3 is there three times
+    assert Counter(map(tuple, written.where(known).collect())) == Counter(map(tuple, planned.where(known).collect()))
+
+
 def test_smallest_capacity_matches_trying_all(spark):
     for sizes in ([5, 5, 5, 5], [1], [9, 1, 1, 1], [3, 1, 4, 1, 5, 9, 2, 6]):
         for shards in (1, 2, 3, 8):
