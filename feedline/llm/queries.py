@@ -1,6 +1,6 @@
 """The text operators applied to whole tables, each ``fn(spark, tables_dir) -> DataFrame``.
 
-``tables_dir`` holds ``documents.parquet`` and ``labels.parquet``. Tokenizer definitions are
+``tables_dir`` holds ``documents.parquet``, ``labels.parquet``, ``pages.parquet`` and ``embeddings.parquet``. Tokenizer definitions are
 read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedline.llm import (
     bpe,
     exact_dedup,
+    filter_audit,
     language_id,
     lm_scoring,
     mixing,
@@ -23,6 +24,8 @@ from feedline.llm import (
     quality_rules,
     sharding,
     token_store,
+    vector_codes,
+    warc,
 )
 from feedline.sources.storage import fresh_dir, read_table
 
@@ -99,3 +102,18 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every text, encoded and decoded."""
     return bpe.digest_tokens(read_table(spark, tables_dir, "documents"), tokenizer_definition("word_bpe_49k.json"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all web pages as WARC files, equal ones once, and describe the records read back."""
+    return warc.archive_pages(read_table(spark, tables_dir, "pages"), fresh_dir(spark, "archives"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order in which they could run."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of eight bytes for all embeddings, with the error that each makes."""
+    return vector_codes.compress_vectors(read_table(spark, tables_dir, "embeddings"))
