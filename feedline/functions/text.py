@@ -16,6 +16,9 @@ QUOTE_CHARS = "'\""
 # Day-first report time: exactly dd/MM/yyyy HH:mm, nothing before or after.
 REPORT_TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
+# An ISO time in UTC.
+UTC_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z\z"
+
 # A non-empty string of ASCII digits.
 DIGITS_PATTERN = r"^[0-9]+\z"
 
@@ -125,3 +128,12 @@ def utc_hour_start(ts: str | Column) -> Column:
 def iso_instant(c: str | Column) -> Column:
     """ISO-8601 text with a zone suffix (``...Z``) to an instant, microsecond precision."""
     return _col(c).try_cast("timestamp")
+
+
+def utc_instant(c: str | Column) -> Column:
+    """Text that reads exactly ``yyyy-MM-ddTHH:mm:ss``, an optional fraction and ``Z`` to an instant.
+
+    The fraction is cut to microseconds; any other text gives NULL.
+    """
+    col = _col(c)
+    return F.when(col.rlike(UTC_INSTANT_PATTERN), F.concat(F.rtrim(F.substring(col, 1, 26), F.lit("Z")), F.lit("Z")).try_cast("timestamp"))

@@ -13,6 +13,8 @@ seen in many polls is reduced before it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,18 +33,29 @@ ARRIVAL_SCHEMA = T.StructType([
 ])
 
 
+# How a JSON value's own type is named when it has the type of a declared column.
+_JSON_TYPES = {"string": "STRING", "bigint": "BIGINT", "boolean": "BOOLEAN"}
+
+
 def json_records(col: str, schema: T.StructType) -> Column:
     """The objects in a JSON text as an array of records; a lone object is one record.
 
-    ``[]`` gives an empty array; malformed text and NULL give NULL. Array elements that are
-    no objects are left out; only arrays that hold such elements are parsed twice.
+    ``[]`` gives an empty array; malformed text and NULL give NULL. A value that is not of its column's
+    JSON type (for text, bigint and boolean columns) is NULL: a number is no text, and text no number.
+    Array elements that are no objects are left out; only arrays that hold such elements are parsed twice.
     """
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    plain = F.filter(F.from_json(F.col(col), T.ArrayType(schema)), lambda r: r.isNotNull())
-    mixed = F.expr(
-        f"transform(filter(try_cast(try_parse_json(`{col}`) AS array<variant>), "
-        f"x -> schema_of_variant(x) LIKE 'OBJECT%'), x -> from_json(to_json(x), '{fields}'))")
-    return F.coalesce(plain, mixed)
+    raw = "struct<" + ", ".join(f"`{f.name}`: variant" for f in schema.fields) + ">"
+    found = (f"coalesce(filter(from_json(`{col}`, 'array<{raw}>'), x -> x is not null), "
+             f"transform(filter(try_cast(try_parse_json(`{col}`) AS array<variant>), "
+             f"x -> schema_of_variant(x) LIKE 'OBJECT%'), x -> from_json(to_json(x), '{raw}')))")
+
+    def value(f: T.StructField) -> str:
+        kind = f.dataType.simpleString()
+        cast = f"try_cast(r.`{f.name}` AS {kind})"
+        return f"if(schema_of_variant(r.`{f.name}`) = '{_JSON_TYPES[kind]}', {cast}, NULL)" if kind in _JSON_TYPES else cast
+
+    typed = ", ".join(f"'{f.name}', {value(f)}" for f in schema.fields)
+    return F.expr(f"transform({found}, r -> named_struct({typed}))")
 
 
 def parsed_body(body: str = "body", schema: T.StructType = ARRIVAL_SCHEMA) -> Column:
@@ -50,23 +63,30 @@ def parsed_body(body: str = "body", schema: T.StructType = ARRIVAL_SCHEMA) -> Co
     return json_records(body, schema)
 
 
-def parse_payloads(polls: DataFrame, schema: T.StructType = ARRIVAL_SCHEMA,
-                   observation: Observation | None = None) -> DataFrame:
-    """One row per prediction record: ``poll_id``, ``polled_at`` and the schema's fields.
+def fields_schema(*names: str) -> T.StructType:
+    """The declared schema of some prediction fields, so that only those are read."""
+    return T.StructType([ARRIVAL_SCHEMA[name] for name in names])
+
+
+def parse_payloads(polls: DataFrame, schema: T.StructType = ARRIVAL_SCHEMA, observation: Observation | None = None,
+                   keep: Sequence[str] = ("poll_id", "polled_at"), position: str | None = None) -> DataFrame:
+    """One row per prediction record: the ``keep`` columns of its poll and the schema's fields.
 
+    With ``position``, a column of that name tells the record's place in its body, from 0.
     With an ``observation``, the number of polls and of polls whose body
     yields no record are recorded as metrics of the same job
     (``polls``, ``polls_without_records``), without another pass.
     """
-    with_records = polls.select("poll_id", "polled_at", parsed_body("body", schema).alias("_records"))
+    with_records = polls.select(*keep, parsed_body("body", schema).alias("_records"))
     if observation is not None:
         with_records = with_records.observe(
             observation,
             F.count(F.lit(1)).alias("polls"),
             F.count_if(F.coalesce(F.size("_records"), F.lit(0)) <= 0).alias("polls_without_records"),
         )
-    records = with_records.select("poll_id", "polled_at", F.explode("_records").alias("_r"))
-    return records.select("poll_id", "polled_at", *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
+    records = with_records.select(*keep, F.posexplode("_records").alias("_at", "_r"))
+    place = [F.col("_at").alias(position)] if position else []
+    return records.select(*keep, *place, *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def with_instants(records: DataFrame) -> DataFrame:
@@ -77,13 +97,13 @@ def with_instants(records: DataFrame) -> DataFrame:
     })
 
 
-def latest_per_arrival(records: DataFrame) -> DataFrame:
-    """For each non-NULL id, the record from its latest poll (ties: largest poll_id)."""
-    cols = [c for c in records.columns if c not in ("id", "polled_at", "poll_id")]
+def latest_per_arrival(records: DataFrame, position: str = "position") -> DataFrame:
+    """For each non-NULL id, the record from its latest poll (ties: largest poll_id), there the last one."""
+    cols = [c for c in records.columns if c not in ("id", "polled_at", "poll_id", position)]
     latest = (
         records.filter(F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.max(F.struct("polled_at", "poll_id", *cols)).alias("_l"))
+        .agg(F.max(F.struct("polled_at", "poll_id", position, *cols)).alias("_l"))
     )
     return latest.select("id", *[F.col(f"_l.{c}").alias(c) for c in ["polled_at", "poll_id"] + cols])
 

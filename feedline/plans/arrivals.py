@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions import text
-from feedline.operators import arrivals, enrich, messages, timeline
+from feedline.operators import arrivals, asof, cleaning, enrich, messages, predictions, timeline
 from feedline.operators.arrivals import ARRIVAL_FIELDS
 from feedline.sources.storage import read_table
 
 POLLS = "arrival_polls"
 DIRECTORY = "line_directory"
+REPORTS = "line_status_raw"
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return arrivals.latest_per_arrival(_records(spark, tables_dir))
+    return arrivals.latest_per_arrival(
+        arrivals.parse_payloads(read_table(spark, tables_dir, POLLS), position="position"))
 
 
 def parse_arrival_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +100,36 @@ def approx_distinct_vehicles_per_line(spark: SparkSession, tables_dir: str) -> D
 def endpoint_poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per endpoint and day: polls, the longest silence between polls, and gaps over a minute."""
     return arrivals.poll_gaps(read_table(spark, tables_dir, POLLS).select("poll_id", "endpoint", "polled_at"))
+
+
+def inferred_arrival_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Between which two answers each train arrived, and by how much its first prediction missed that."""
+    return predictions.inferred_arrivals(read_table(spark, tables_dir, POLLS))
+
+
+def arrival_prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and line, how far first predictions were from last ones."""
+    return predictions.prediction_accuracy(read_table(spark, tables_dir, POLLS))
+
+
+def segment_run_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted seconds between successive stations of each line."""
+    return predictions.run_times(read_table(spark, tables_dir, POLLS))
+
+
+def feed_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that the arrivals feed really sends, by type of value."""
+    return predictions.field_profile(read_table(spark, tables_dir, POLLS))
+
+
+def trains_by_reported_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trains polls predict for a line while it reports a delay, and while it reports good service.
+
+    Report times are read as UTC. Polls before a line's first report count as ``Unknown``.
+    """
+    states = timeline.line_states(cleaning.parsed_rows(read_table(spark, tables_dir, REPORTS))).select(
+        "line", F.unix_micros(F.to_utc_timestamp(F.col("t").cast("timestamp"), F.current_timezone())).alias("at"), "state")
+    polls = predictions.trains_per_poll(read_table(spark, tables_dir, POLLS)).withColumn("at", F.unix_micros("polled_at"))
+    found = asof.join_as_of(polls, states, "line", "at", "state")
+    return found.groupBy("line", F.coalesce("state", F.lit("Unknown")).alias("state")).agg(
+        F.count(F.lit(1)).alias("polls"), F.avg("trains").alias("mean_trains"))

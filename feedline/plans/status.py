@@ -339,3 +339,8 @@ def loaded_vs_source_reconciliation(spark: SparkSession, tables_dir: str) -> Dat
 def disruption_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delayed reports per line and the location their disruption notice names."""
     return timeline.disruption_locations(_reports(spark, tables_dir))
+
+
+def simultaneous_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, for how many minutes how many lines were delayed at once."""
+    return timeline.simultaneous_delays(_states(spark, tables_dir))
