@@ -78,6 +78,18 @@ def except_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     return distinct_absent(source, target.select(*source.columns), source.columns)
 
 
+def copy_changes(wanted: DataFrame, held: DataFrame) -> DataFrame:
+    """What turns the rows ``held`` into those ``wanted``, copies counted: ``action``, the row and ``copies``.
+
+    Both sides are counted in one aggregation over all columns of ``wanted``, so NULLs are equal and no join is needed.
+    """
+    rows = wanted.columns
+    both = wanted.select(*rows, F.lit(1).alias("_more")).unionByName(held.select(*rows, F.lit(-1).alias("_more")))
+    more = both.groupBy(*rows).agg(F.sum("_more").alias("_more")).filter("_more <> 0")
+    return more.select(F.when(F.col("_more") > 0, "insert").otherwise("delete").alias("action"), *rows,
+                       F.abs("_more").cast("bigint").alias("copies"))
+
+
 def high_water_mark(df: DataFrame, id_col: str = "record_id",
                     alias: str = "max_record_id") -> DataFrame:
     """One row holding the highest ``id_col``, or 0 for an empty table."""

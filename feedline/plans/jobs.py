@@ -22,7 +22,7 @@ from feedline.operators import changes, cleaning, ids
 from feedline.operators.cleaning import JUNK_TIMEDETAILS, REPORT_KEYS
 from feedline.sources import files, tables
 from feedline.sources.jdbc import TableStore
-from feedline.sources.storage import completed_outputs, new_attempt, path_exists
+from feedline.sources.storage import completed_outputs, fresh_dir, new_attempt, path_exists
 
 CURATED_SCHEMA = T.StructType(
     [T.StructField("record_id", T.LongType())]
@@ -269,33 +269,92 @@ def sync_to_database(source: DataFrame, store: TableStore, archive: str, work_di
     return diff
 
 
+def repair_mirror(source: DataFrame, store: TableStore, work_dir: str, time_col: str = "Timestamp") -> DataFrame:
+    """Make ``store`` hold each distinct valid source row exactly once, and nothing else.
+
+    Returned are the changes: one row for each distinct row whose number of copies changes, with ``action``
+    (``insert`` or ``delete``) and ``copies``. Rows are equal if all columns are, NULLs included. The wanted
+    rows and the changes are staged before the mirror is written. If rows only have to come, they are
+    appended; if any have to go, the mirror is rewritten from the staged rows. After a stop at any point, a run with the same
+    ``work_dir`` rewrites the mirror and returns the same changes; a run in a new one finds none.
+    """
+    spark = source.sparkSession
+    resumed = bool(completed_outputs(spark, f"{work_dir}/changes/attempt=*"))
+
+    def wanted_rows() -> DataFrame:
+        return normalise_sync_rows(source, time_col).filter(F.col(time_col).isNotNull()).distinct()
+
+    wanted = stage_once(spark, f"{work_dir}/wanted", wanted_rows)
+    changed = stage_once(spark, f"{work_dir}/changes", lambda: changes.copy_changes(wanted, store.read(spark)))
+    if path_exists(spark, f"{work_dir}/done"):
+        return changed
+    if resumed or not changed.filter("action = 'delete'").isEmpty():
+        store.overwrite(wanted)
+    elif not changed.isEmpty():
+        store.append(changed.select(*wanted.columns))
+    stage(spark.range(1), f"{work_dir}/done")
+    return changed
+
+
+# ------------------------------------------------------------------ nightly run
+
+def nightly_run(landed: DataFrame, curated: str, store: TableStore, archive: str, work_dir: str,
+                curated_path: str | None = None, archive_path: str | None = None) -> DataFrame:
+    """Load new reports into ``curated``, mirror that table into ``store``, and report on each stage.
+
+    The report has ``stage`` and ``row_count``: rows ``landed``, ``rejected`` by cleaning, ``repeated`` among the clean ones,
+    ``known`` to the curated table and ``loaded`` into it; then rows ``purged`` from the mirror, curated rows that
+    are ``undated`` and stay out of it, and rows ``mirrored``. After a stop at any point, a run with the same
+    ``work_dir`` does what is missing and gives the same report.
+    """
+    spark = landed.sparkSession
+    load_round(landed, curated, f"{work_dir}/load/1", target_path=curated_path)
+    loaded = appended_rows(spark, f"{work_dir}/load").count()
+    reports = spark.table(curated).select(F.col("timedetails").alias("Timestamp"), *[k for k in REPORT_KEYS if k != "timedetails"])
+
+    def invalid_rows() -> DataFrame:
+        return store.read(spark).agg(F.count_if(_invalid("Timestamp", None)).alias("purged"), F.count_if(~_invalid("Timestamp", None)).alias("held"))
+
+    before = stage_once(spark, f"{work_dir}/mirror-before", invalid_rows).first()
+    missing = sync_to_database(reports, store, archive, f"{work_dir}/sync", archive_path=archive_path)
+    dated = normalise_sync_rows(reports).agg(
+        F.count_if(F.col("Timestamp").isNull()).alias("undated"), F.count("Timestamp").alias("dated")).first()
+    clean = cleaning.clean_rows(landed).groupBy(*REPORT_KEYS).agg(F.count(F.lit(1)).alias("n")).agg(
+        F.count(F.lit(1)).alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).first()
+    total = landed.count()
+    counts = {"landed": total, "rejected": total - clean["rows"], "repeated": clean["rows"] - clean["distinct"],
+              "known": clean["distinct"] - loaded, "loaded": loaded, "purged": before["purged"], "undated": dated["undated"],
+              "mirrored": missing.count() if before["held"] else dated["dated"]}
+    return spark.createDataFrame(list(counts.items()), "stage string, row_count bigint")
+
+
 # -------------------------------------------------------------- format convert
 
 def convert_formats(spark: SparkSession, csv_path: str, out_dir: str, formats: Sequence[str],
-                    schema: T.StructType) -> DataFrame:
+                    schema: T.StructType, mode: str = "errorifexists") -> DataFrame:
     """Write a header CSV in each format, read each back, and count losses.
 
     One row per written format: ``rows_read`` and the multiset differences
     ``missing_rows`` (CSV rows not read back) and ``extra_rows``. A format
     whose connector is missing has no row; :func:`convert_report` also
-    returns the reason.
+    returns the reason. With ``mode="overwrite"`` earlier output in ``out_dir`` is replaced.
     """
-    return convert_report(spark, csv_path, out_dir, formats, schema)[0]
+    return convert_report(spark, csv_path, out_dir, formats, schema, mode)[0]
 
 
 def convert_report(spark: SparkSession, csv_path: str, out_dir: str, formats: Sequence[str],
-                   schema: T.StructType) -> tuple[DataFrame, dict[str, str]]:
+                   schema: T.StructType, mode: str = "errorifexists") -> tuple[DataFrame, dict[str, str]]:
     """As :func:`convert_formats`, also returning ``{format: reason}`` for skipped formats.
 
     The CSV rows and every read-back copy are tagged and grouped on all
     columns in a single aggregation (NULLs equal), giving each distinct row's
     count per copy; the multiset differences follow from those counts.
     """
-    source = stage(files.scan_csv(spark, csv_path, schema), f"{out_dir}/rows")
+    source = stage(files.scan_csv(spark, csv_path, schema), fresh_dir(spark, "csv-rows"))
     copies, skipped = {}, {}
     for fmt in formats:
         try:
-            copies[fmt] = files.round_trip(source, fmt, f"{out_dir}/{fmt}")
+            copies[fmt] = files.round_trip(source, fmt, f"{out_dir}/{fmt}", mode=mode)
         except files.ConnectorMissing as exc:
             skipped[fmt] = str(exc)
     empty = "format string, rows_read bigint, missing_rows bigint, extra_rows bigint"

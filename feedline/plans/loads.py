@@ -1,4 +1,4 @@
-"""Queries that write: format round trips, a full refresh, landed CSV files, shard publishing.
+"""Queries that write: format round trips, a full refresh, landed CSV files, replays to sharded streams.
 
 Each function takes a session and the folder holding the input tables; its
 outputs go to new folders and tables under the shared work root, and it
@@ -7,18 +7,16 @@ returns what was stored, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.operators import messages
+from feedline.operators import deliveries, messages
 from feedline.plans import jobs
 from feedline.sources import csv_text, files, shards
-from feedline.sources.executor import ship_by_value
-from feedline.sources.shards import DryRunShardClient, ShardClient
 from feedline.sources.storage import fresh_dir, fresh_name, read_table
 
-ship_by_value(__name__)
-
 RAW = "line_status_raw"
 CSV_FILES = "status_csv_files"
 
@@ -67,11 +65,6 @@ def full_refresh_status(spark: SparkSession, tables_dir: str) -> DataFrame:
                              target_path=fresh_dir(spark, "status-full-refresh"))
 
 
-def _status_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    landed = read_table(spark, tables_dir, CSV_FILES)
-    return csv_text.csv_records(landed, STATUS_CSV_HEADER)
-
-
 def read_status_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the landed status CSV files; records of the wrong shape are quarantined.
 
@@ -88,42 +81,24 @@ def read_status_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records
 
 
-def shard_records(records: DataFrame) -> DataFrame:
-    """``(PartitionKey, Data)`` for every landed CSV record: the first five fields as strings.
+def shard_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``(PartitionKey, Data)`` for every landed CSV record: the first five fields as strings, after its ``keep`` columns.
 
     A missing or empty field is written as the empty string; extra fields are ignored.
     """
-    named = records.select(*[F.get("fields", i).alias(name) for i, name in enumerate(SHARD_FIELDS)])
-    return messages.encode_shard_records(named, "Record_id", {name: name for name in SHARD_FIELDS})
-
-
-def replay_csv_to_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed CSV record published to a sharded stream under its record id.
-
-    Publishes through a dry-run client and returns the delivered records.
-    """
-    records = shard_records(_status_csv_records(spark, tables_dir))
-    outcomes = shards.publish_shards(records, DryRunShardClient, "line-status",
-                                     fresh_dir(spark, "shard-delivery"))
-    return shards.delivered(outcomes)
-
-
-def reject_some_once(partition_key: str) -> bool:
-    """Rehearsal rule: the stream rejects, once, records whose key ends in 3 or 7."""
-    return partition_key.endswith(("3", "7"))
+    named = records.select(*keep, *[F.get("fields", i).alias(name) for i, name in enumerate(SHARD_FIELDS)])
+    return messages.encode_shard_records(named, "Record_id", {name: name for name in SHARD_FIELDS}, keep)
 
 
-def rehearsal_client() -> ShardClient:
-    """A dry-run client that rejects some records on their first send."""
-    return DryRunShardClient(reject_once=reject_some_once)
+def numbered_shard_records(landed: DataFrame) -> DataFrame:
+    """The shard records of landed CSV files with their ``file_id`` and ``position``."""
+    records = csv_text.csv_records(landed, STATUS_CSV_HEADER)
+    return shard_records(records, keep=("file_id", "position"))
 
 
-def publish_shards_with_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed CSV records sent in batches, resending only rejected records; the delivered ones."""
-    records = shard_records(_status_csv_records(spark, tables_dir))
-    outcomes = shards.publish_shards(records, rehearsal_client, "line-status",
-                                     fresh_dir(spark, "shard-delivery"), max_attempts=3)
-    return shards.delivered(outcomes)
+def csv_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many records of each landed CSV file are new, sent again unchanged, corrected or malformed."""
+    return deliveries.delivery_audit(read_table(spark, tables_dir, CSV_FILES), STATUS_CSV_HEADER, "Record_id")
 
 
 def replay_csv_path_to_shards(spark: SparkSession, csv_path: str, client_factory, stream: str, log_path: str,

@@ -2,8 +2,8 @@
 
 Records and fields are cut with regular expressions evaluated by Spark, so
 files are parsed in parallel, one task per group of files, without Python.
-Quoted fields may hold commas, doubled quotes and newlines; lines end in LF
-or CRLF (the CR belongs to no value); a leading byte-order mark is dropped;
+Quoted fields may hold commas, doubled quotes and newlines, and a quote inside an
+unquoted field is plain text; lines end in LF or CRLF (the CR belongs to no value); a leading byte-order mark is dropped;
 header lines, wherever they appear, are not records. A declared header gives
 the schema: every field is text, an empty unquoted field is NULL, and
 records with another number of fields are set aside, not guessed at.
@@ -16,12 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One field: quoted (doubled inner quotes, may span lines) or unquoted.
-_FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^,"\r\n]*)'
+# One field: quoted from its first character on (doubled inner quotes, may span lines), or plain text.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"[^,\r\n]*+|[^,\r\n]*+)'
 # One record: fields separated by commas, up to the end of its line.
-_RECORD = _FIELD + r"(?:," + _FIELD + r")*"
-# A comma outside quotes: an even number of quotes follows it in the record.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_RECORD = _FIELD + r"(?:," + _FIELD + r")*+"
 
 BOM = "\ufeff"
 
@@ -35,36 +33,36 @@ def records_of(content: str | Column) -> Column:
 
 
 def raw_fields_of(record: str | Column) -> Column:
-    """The fields of one record as written (quotes still on quoted fields).
-
-    The record is split at commas outside quotes; empty fields, trailing
-    ones included, are kept.
-    """
+    """The fields of one record as written (quotes still on quoted fields), empty ones included."""
     col = F.col(record) if isinstance(record, str) else record
-    return F.split(col, _SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), col), F.lit(f",({_FIELD})"), F.lit(1))
 
 
 def field_value(raw: Column) -> Column:
-    """A written field's value: unquoted and un-doubled; empty unquoted is NULL."""
+    """A written field's value: unquoted and un-doubled; empty unquoted is NULL.
+
+    Quotes count only around the whole field; anywhere else they are part of the text.
+    """
     inner = F.regexp_replace(F.substr(raw, F.lit(2), F.length(raw) - F.lit(2)), '""', '"')
-    return F.when(raw.startswith('"'), inner).when(raw == F.lit(""), F.lit(None).cast("string")).otherwise(raw)
+    quoted = (F.length(raw) > 1) & raw.startswith('"') & raw.endswith('"')
+    return F.when(quoted, inner).when(raw == F.lit(""), F.lit(None).cast("string")).otherwise(raw)
 
 
 def csv_records(files: DataFrame, header: Sequence[str], content: str = "content",
                 keep: Sequence[str] = ("file_id",)) -> DataFrame:
     """Every data record of every file, header lines excluded.
 
-    Columns: the ``keep`` columns, ``position`` (record number in its file),
+    Columns: the ``keep`` columns, ``position`` (place among its file's records, from 1),
     ``record`` (raw text), ``fields`` (values, unquoted; NULL for an empty
     unquoted field) and ``n_fields``.
     """
-    exploded = files.select(*keep, F.posexplode(records_of(content)).alias("position", "record"))
+    names = ",".join(f'"?\\Q{name}\\E"?' for name in header)
+    data = F.filter(records_of(content), lambda r: ~r.rlike(f"^{names}\\z"))
+    exploded = files.select(*keep, F.posexplode(data).alias("_at", "record"))
     raw = exploded.withColumn("_raw", raw_fields_of("record"))
-    values = F.transform("_raw", field_value)
-    data = raw.filter(~values.eqNullSafe(F.array(*[F.lit(h) for h in header])))
-    return data.select(
-        *keep, "position", "record",
-        values.alias("fields"),
+    return raw.select(
+        *keep, (F.col("_at") + 1).cast("long").alias("position"), "record",
+        F.transform("_raw", field_value).alias("fields"),
         F.size("_raw").alias("n_fields"),
     )
 

@@ -17,14 +17,17 @@ tasks that produced it and failed records can be replayed from it.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedline.sources.executor import ship_by_value
+from feedline.sources.files import write_and_read_parquet
+from feedline.sources.storage import completed_outputs, fresh_dir, new_attempt
 
 ship_by_value(__name__)
 
@@ -43,93 +46,89 @@ class ShardClient(Protocol):
     def put_records(self, StreamName: str, Records: list[dict]) -> dict: ...
 
 
-class DryRunShardClient:
-    """A client that accepts every record except, once each, those chosen to fail.
-
-    ``reject_once(partition_key)`` picks records to reject on their first
-    send, to rehearse retry handling; ``always_reject`` records never get
-    through. For local runs and tests: nothing leaves the process.
-    """
-
-    def __init__(self, reject_once: Callable[[str], bool] | None = None,
-                 always_reject: Callable[[str], bool] | None = None):
-        self._reject_once = reject_once
-        self._always = always_reject
-        self._seen: set[tuple[str, bytes]] = set()
-
-    def put_records(self, StreamName: str, Records: list[dict]) -> dict:
-        out, failed = [], 0
-        for rec in Records:
-            key, data = rec["PartitionKey"], rec["Data"]
-            ident = (key, data)
-            rejected = bool(self._always and self._always(key))
-            if not rejected and self._reject_once and self._reject_once(key) and ident not in self._seen:
-                self._seen.add(ident)
-                rejected = True
-            if rejected:
-                failed += 1
-                out.append({"ErrorCode": "ProvisionedThroughputExceededException", "ErrorMessage": "rejected"})
-            else:
-                out.append({"SequenceNumber": str(len(self._seen)), "ShardId": "shardId-000000000000"})
-        return {"FailedRecordCount": failed, "Records": out}
-
-
-def _send_all(client: ShardClient, stream: str, rows: list[tuple[str, str]], batch_size: int,
-              max_attempts: int, backoff_seconds: float) -> Iterator[tuple[str, str, int, bool, str | None]]:
-    """Send ``rows``; yield each record's outcome once it is delivered or given up."""
-    pending = [(key, data, 0) for key, data in rows]
+def _send_all(client: ShardClient, stream: str, rows: list[tuple], batch_size: int,
+              max_attempts: int, backoff_seconds: float) -> Iterator[tuple]:
+    """Send ``rows``, each ending in key and data; yield each one's outcome once it is delivered or given up."""
+    pending = [(row, 0) for row in rows]
     while pending:
-        retry: list[tuple[str, str, int]] = []
+        retry: list[tuple[tuple, int]] = []
         for start in range(0, len(pending), batch_size):
             chunk = pending[start:start + batch_size]
-            request = [{"PartitionKey": k, "Data": (d or "").encode("utf-8")} for k, d, _ in chunk]
+            request = [{"PartitionKey": row[-2], "Data": (row[-1] or "").encode("utf-8")} for row, _ in chunk]
             try:
                 answers = client.put_records(StreamName=stream, Records=request)["Records"]
             except Exception as exc:
                 answers = [{"ErrorCode": type(exc).__name__, "ErrorMessage": str(exc)}] * len(chunk)
-            for (key, data, tries), answer in zip(chunk, answers):
+            for (row, tries), answer in zip(chunk, answers):
                 tries += 1
                 if "ErrorCode" not in answer:
-                    yield key, data, tries, True, None
+                    yield *row, tries, True, None
                 elif tries >= max_attempts:
-                    yield key, data, tries, False, str(answer.get("ErrorCode"))
+                    yield *row, tries, False, str(answer.get("ErrorCode"))
                 else:
-                    retry.append((key, data, tries))
+                    retry.append((row, tries))
         if retry and backoff_seconds:
-            time.sleep(min(backoff_seconds * (2 ** (retry[0][2] - 1)), 5.0))
+            time.sleep(min(backoff_seconds * (2 ** (retry[0][1] - 1)), 5.0))
         pending = retry
 
 
 def publish_shards(records: DataFrame, client_factory: Callable[[], ShardClient], stream: str,
                    log_path: str, batch_size: int = MAX_BATCH_RECORDS, max_attempts: int = 5,
-                   backoff_seconds: float = 0.05) -> DataFrame:
+                   backoff_seconds: float = 0.05, keep: Sequence[str] = ()) -> DataFrame:
     """Send ``(PartitionKey, Data)`` rows from the executors and return their outcomes.
 
     Runs as one Spark job: each task opens one client, sends its rows and
-    writes one outcome per record to ``log_path`` (Parquet, a new folder). Records that
+    writes one outcome per record to ``log_path`` (Parquet, a new folder), with the record's ``keep`` columns. Records that
     failed ``max_attempts`` times have ``delivered = false``.
     """
     if batch_size > MAX_BATCH_RECORDS or batch_size < 1:
         raise ValueError(f"batch_size must be between 1 and {MAX_BATCH_RECORDS}")
+    sent = records.select(*keep, "PartitionKey", "Data")
+    schema = T.StructType([*sent.schema.fields[:len(keep)], *OUTCOME_SCHEMA.fields])
 
     def send(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        rows: list[tuple[str, str]] = []
+        rows: list[tuple] = []
         for pdf in batches:
-            rows.extend(zip(pdf["PartitionKey"].tolist(), pdf["Data"].tolist()))
+            rows.extend(pdf.itertuples(index=False, name=None))
             if len(rows) >= batch_size * 20:
-                yield _frame(_send_all(client, stream, rows, batch_size, max_attempts, backoff_seconds))
+                yield _frame(_send_all(client, stream, rows, batch_size, max_attempts, backoff_seconds), schema)
                 rows = []
         if rows:
-            yield _frame(_send_all(client, stream, rows, batch_size, max_attempts, backoff_seconds))
+            yield _frame(_send_all(client, stream, rows, batch_size, max_attempts, backoff_seconds), schema)
 
-    outcomes = records.select("PartitionKey", "Data").mapInPandas(send, OUTCOME_SCHEMA)
-    outcomes.write.mode("errorifexists").parquet(log_path)
+    sent.mapInPandas(send, schema).write.mode("errorifexists").parquet(log_path)
     return records.sparkSession.read.parquet(log_path)
 
 
-def _frame(outcomes: Iterable[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(list(outcomes), columns=[f.name for f in OUTCOME_SCHEMA.fields])
+def resume_publishing(records: DataFrame, keys: Sequence[str], client_factory: Callable[[], ShardClient], stream: str,
+                      log_dir: str, parts: int = 4, **options) -> DataFrame:
+    """Send the records that no earlier run has delivered, and return those that this run delivers.
+
+    ``keys`` tell records apart. Every run adds its outcomes to the delivery log in the folder ``log_dir``, one
+    part of the records at a time: a run that is stopped loses at most the log of the part being sent, whose records are sent
+    again by the next run. A record that the log holds as delivered is never sent again, and one that never got
+    through stays unlogged as delivered, so the next run tries it again. ``options`` go to :func:`publish_shards`.
+    """
+    spark = records.sparkSession
+    done = completed_outputs(spark, f"{log_dir}/attempt=*")
+    if done:
+        logged = spark.read.parquet(*done).filter("delivered").select(*keys).distinct()
+        records = records.join(logged, list(keys), "left_anti")
+    rest = write_and_read_parquet(records.select(*keys, "PartitionKey", "Data"), fresh_dir(spark, "undelivered"))
+    runs = []
+    if not rest.isEmpty():
+        for part in range(parts):
+            share = rest.filter(F.pmod(F.xxhash64(*keys), F.lit(parts)) == part)
+            runs.append(new_attempt(log_dir))
+            publish_shards(share, client_factory, stream, runs[-1], keep=keys, **options)
+    if not runs:
+        return rest
+    return spark.read.parquet(*runs).filter("delivered").select(*keys, "PartitionKey", "Data")
+
+
+def _frame(outcomes: Iterable[tuple], schema: T.StructType) -> pd.DataFrame:
+    return pd.DataFrame(list(outcomes), columns=schema.fieldNames())
 
 
 def delivered(outcomes: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import os
 import tempfile
 
 import pytest
 
+from feedline.operators import deliveries
 from feedline.plans import loads
 from feedline.sources import csv_text, files
 from oracle import normalise
@@ -110,8 +112,40 @@ def test_landed_files_parse_like_python_csv(spark, data_root):
     assert normalise(got) == normalise(expected)
 
 
-def test_retried_publishing_delivers_every_record_once(spark, data_root):
-    tables = os.path.join(data_root, "odd")
-    retried = loads.publish_shards_with_retry(spark, tables).collect()
-    plain = loads.replay_csv_to_shards(spark, tables).collect()
-    assert normalise(retried) == normalise(plain)
+def test_quotes_inside_unquoted_fields_are_text(spark):
+    """Made-up records with quotes where they open no field."""
+    header = ["a", "b"]
+    content = 'a,b\n1,a 5" pipe\n2,"x, ""y""\nz"\n"a",b\n3,5"\n"4",""\n'
+    records, rejected = csv_text.parse_csv_files(_files_df(spark, [content]), header)
+    assert [(r.a, r.b) for r in records.collect()] == [
+        ("1", 'a 5" pipe'), ("2", 'x, "y"\nz'), ("3", '5"'), ("4", "")]
+    assert rejected.count() == 0
+
+
+def test_delivery_audit_matches_plain_loops(spark, data_root):
+    header = loads.STATUS_CSV_HEADER
+    line = ",".join(header) + "\n"
+    # Made-up deliveries: the second corrects, repeats and adds, the third is empty, the fourth has a malformed record.
+    bodies = [line + "1,t,A,s,,R,0\n2,t,A,s,,R,0\n2,t,A,s,,R,0\n", line + "1,t,B,s,,R,0\n2,t,A,s,\"\",R,0\n,x,y,z,,,\n3,,,,,,\n", line,
+              line + "1,t,A,s,,R,0\n1,short\n,x,y,z,,,\n"]
+    landed = [(i, f"f{i}", dt.datetime(2024, 1, 4 - i % 2, 5), b) for i, b in enumerate(bodies)]
+    for folder in (None, "odd"):
+        if folder:
+            files_df = spark.read.parquet(os.path.join(data_root, folder, "status_csv_files.parquet"))
+            landed = [tuple(r) for r in files_df.select("file_id", "file_name", "landed_at", "content").collect()]
+        else:
+            files_df = spark.createDataFrame(landed, "file_id long, file_name string, landed_at timestamp, content string")
+        last, want = {}, []
+        for file_id, file_name, _, content in sorted(landed, key=lambda r: (r[2], r[0])):
+            counts = dict(added=0, unchanged=0, changed=0, malformed=0)
+            for rec in csv.reader(io.StringIO(content.lstrip("\ufeff"), newline="")):
+                if not rec or rec == list(header):
+                    continue
+                if len(rec) != 7:
+                    counts["malformed"] += 1
+                    continue
+                counts["added" if rec[0] not in last else "unchanged" if last[rec[0]] == rec else "changed"] += 1
+                last[rec[0]] = rec
+            want.append((file_id, file_name, *counts.values()))
+        got = deliveries.delivery_audit(files_df, header, "Record_id").collect()
+        assert sorted(map(tuple, got)) == sorted(want)

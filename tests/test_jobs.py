@@ -137,22 +137,6 @@ def test_sync_purges_and_writes_the_same_difference_to_both_sinks(spark):
     assert spark.table(archive).count() == 1
 
 
-def test_publish_resends_only_rejected_records(spark):
-    records = spark.createDataFrame([(str(i), f"d{i}") for i in range(1200)], "PartitionKey string, Data string")
-
-    def flaky():
-        return shards.DryRunShardClient(reject_once=lambda k: k == "17", always_reject=lambda k: k == "99")
-
-    out = shards.publish_shards(records.repartition(3), flaky, "s", scratch() + "/log", max_attempts=3,
-                                backoff_seconds=0)
-    attempts = {r.PartitionKey: (r.attempts, r.delivered) for r in out.collect()}
-    assert attempts["17"] == (2, True)
-    assert attempts["99"] == (3, False)
-    assert {v for k, v in attempts.items() if k not in ("17", "99")} == {(1, True)}
-    assert shards.delivered(out).count() == 1199
-    assert [r.PartitionKey for r in shards.failed(out).collect()] == ["99"]
-
-
 def test_load_with_two_keys_keeps_one_row_for_each(spark):
     target, work = name("two_keys"), scratch()
     got = jobs.incremental_load(raw_rows(spark, ROWS), target, work + "/1", keys=["line", "route"], at=AT)
@@ -199,3 +183,54 @@ def test_purge_removes_header_text(spark):
                                             "Timestamp string, line string"), table, path=work + "/t")
     assert jobs.purge_invalid(CatalogTableStore(table), spark, work + "/p")
     assert [r.line for r in spark.table(table).collect()] == ["b"]
+
+
+def test_repaired_mirror_equals_its_source(spark):
+    """Made-up rows: surplus copies, a stale row, one without a time and a missing one."""
+    columns = "line string, status string, reason string, delay_time string, route string"
+    source = spark.createDataFrame(
+        [("01/01/2024 08:00", "A", "s", "N/A", "1", "N")] * 2 + [("01/01/2024 09:00", "A", "s", None, "1", "N"), ("1/1/2024 9:00", "B", "s", "", "1", "N")],
+        "Timestamp string, " + columns)
+    at = [dt.datetime(2024, 1, 1, h) for h in (8, 9, 10)]
+    held = [(at[0], "A", "s", None, "1", "N")] * 3 + [(at[2], "A", "s", None, "1", "N"), (None, "A", "s", None, "1", "N")]
+    mirror, work = name("mirror"), scratch()
+    spark.createDataFrame(held, "Timestamp timestamp_ntz, " + columns).write.option("path", work + "/m").saveAsTable(mirror)
+    store = CatalogTableStore(mirror)
+    changed = jobs.repair_mirror(source, store, work + "/r1")
+    want = {("delete", at[0], 2), ("insert", at[1], 1), ("delete", at[2], 1), ("delete", None, 1)}
+    assert {(r.action, r.Timestamp, r.copies) for r in changed.collect()} == want
+    assert sorted(r.Timestamp for r in spark.table(mirror).collect()) == at[:2]
+    # The run again, as after a stop before its end, and a new run.
+    assert {(r.action, r.Timestamp, r.copies) for r in jobs.repair_mirror(source, store, work + "/r1").collect()} == want
+    assert jobs.repair_mirror(source, store, work + "/r2").count() == 0
+
+
+def test_nightly_run_stopped_and_repeated(spark, monkeypatch):
+    work, curated, mirror, archive = scratch(), name("curated"), name("mirror"), name("archive")
+    spark.createDataFrame([], "Timestamp timestamp_ntz, line string, status string, reason string, delay_time string, route string").write.option(
+        "path", work + "/m").saveAsTable(mirror)
+    store = CatalogTableStore(mirror)
+
+    def run(folder):
+        got = jobs.nightly_run(raw_rows(spark, ROWS), curated, store, archive, work + folder, work + "/c", work + "/a")
+        return {r.stage: r.row_count for r in got.collect()}
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "sync_to_database", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run("/n1")
+    first = run("/n1")
+    assert first == run("/n1")
+    assert first["landed"] == len(ROWS) == first["rejected"] + first["repeated"] + first["known"] + first["loaded"]
+    assert first["loaded"] == spark.table(curated).count() and first["mirrored"] == spark.table(mirror).count()
+    again = run("/n2")
+    assert (again["loaded"], again["purged"], again["mirrored"], again["known"]) == (0, 0, 0, first["loaded"])
+
+
+def test_formats_replace_earlier_output(spark):
+    work = scratch()
+    spark.createDataFrame([("1", "a")], "id string, x string").write.option("header", True).csv(work + "/csv")
+    schema = spark.read.option("header", True).csv(work + "/csv").schema
+    for _ in range(2):
+        report = jobs.convert_formats(spark, work + "/csv", work + "/out", ["json", "tsv"], schema, mode="overwrite")
+        assert {tuple(r) for r in report.collect()} == {("json", 1, 0, 0), ("tsv", 1, 0, 0)}
