@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedline.sources.storage import new_attempt
+from feedline.sources.storage import new_attempt, path_exists
 
 
 # Default cap on landed files per micro-batch.
@@ -51,9 +51,16 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     return query
 
 
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output to a new attempt folder of that batch."""
-    df.write.mode("errorifexists").parquet(new_attempt(f"{root}/batch={batch_id}"))
+def write_version(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> DataFrame:
+    """Write one micro-batch's output to a new attempt folder of that batch; return what was written.
+
+    With ``partition_by``, rows are first brought together by that column, so each of its folders gets few files.
+    """
+    path = new_attempt(f"{root}/batch={batch_id}")
+    df = df.hint("rebalance", partition_by) if partition_by else df
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_all_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -69,6 +76,13 @@ def read_all_versions(spark: SparkSession, root: str, schema: T.StructType) -> D
     return versions.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
+def read_earlier_versions(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What micro-batches before ``batch_id`` wrote under ``root``; empty if none did."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(0).cast("bigint"))
+    return read_all_versions(spark, root, schema).filter(F.col("batch") < batch_id)
+
+
 def read_latest_version(spark: SparkSession, root: str, schema: T.StructType,
                         keys: list[str] | None = None) -> DataFrame:
     """The newest output under ``root``: of the whole result, or per ``keys`` group."""

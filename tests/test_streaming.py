@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import tempfile
 import uuid
 
+import pytest
+
 from feedline.plans import jobs
 from feedline.streaming import arrivals as arrival_streams
 from feedline.streaming import reports as report_streams
@@ -31,9 +34,9 @@ class Landing:
         df.write.mode("append").parquet(self.path)
         self.n += 1
 
-    def stream(self):
+    def stream(self, files=1):
         return read_landed(self.spark, self.path, self.spark.createDataFrame([], self.schema).schema,
-                           max_files_per_trigger=1)
+                           max_files_per_trigger=files)
 
     def dir(self, label):
         return f"{self.root}/{label}"
@@ -100,12 +103,30 @@ def poll(pid, minute, arrivals):
     return (pid, "e", dt.datetime(2024, 1, 1, 8, 0) + dt.timedelta(minutes=minute), 200, body)
 
 
-def test_first_seen_emits_each_arrival_once(spark):
+@pytest.mark.parametrize("files", [1, 64])
+def test_first_seen_gives_each_arrival_once_whatever_lands_late(spark, files):
+    """Made-up polls: ids that come back after hours, late and repeated polls, and an earlier poll that lands last."""
+    batches = [[poll(2, 1, [("a", "v1"), ("d", "v1")]), poll(1, 0, [("a", "v1"), ("b", "v2")])],
+               [poll(5, 240, [("a", "v1"), ("c", "v3"), ("c", "v4")])],
+               [poll(6, 2, [("late", "v1"), ("b", "v1")]), poll(5, 240, [("a", "v1"), ("c", "v3")]), poll(7, 500, [("b", "v1"), ("c", "v1")])],
+               [poll(0, 250, [("d", "v1")]), poll(8, 501, [("late", "v1")])]]
     land = Landing(spark, POLL_SCHEMA)
-    land.land([poll(2, 1, [("a", "v1")]), poll(1, 0, [("a", "v1"), ("b", "v2")])])
-    land.land([poll(3, 2, [("a", "v1"), ("c", "v3")])])
-    got = arrival_streams.run_first_seen(land.stream(), land.dir("out"), land.dir("ckpt")).collect()
-    assert sorted((r.id, r.first_polled_at.minute) for r in got) == [("a", 0), ("b", 0), ("c", 2)]
+    out, ckpt = land.dir("out"), land.dir("ckpt")
+    for rows in batches[:2]:
+        land.land(rows)
+    arrival_streams.run_first_seen(land.stream(files), out, ckpt)
+    for rows in batches[2:]:
+        land.land(rows)
+    for _ in range(2):
+        got = arrival_streams.run_first_seen(land.stream(files), out, ckpt)
+    first = {}
+    for pid, _, polled_at, _, body in sorted(row for rows in batches for row in rows):
+        for record in json.loads(body):
+            first.setdefault(record["id"], polled_at)
+    assert sorted((r.id, r.first_polled_at) for r in got.collect()) == sorted(first.items())
+    # An id is only emitted again when an earlier poll than the known ones lands.
+    emitted = [r.id for r in spark.read.parquet(out + "/emitted").collect()]
+    assert emitted.count("d") <= 2 and all(emitted.count(i) == 1 for i in ("a", "b", "c", "late"))
 
 
 def test_vehicle_sessions_merge_when_a_late_poll_bridges_them(spark):
@@ -119,20 +140,26 @@ def test_vehicle_sessions_merge_when_a_late_poll_bridges_them(spark):
     assert [(r.session_start.minute, r.session_end.minute, r.polls) for r in got] == [(0, 8, 3)]
 
 
-def test_vehicle_sessions_close_behind_the_watermark(spark):
+@pytest.mark.parametrize("files", [1, 64])
+def test_vehicle_sessions_take_in_polls_that_land_hours_late(spark, files):
+    rnd = random.Random(5)
+    rows = [poll(i, rnd.randrange(0, 3000, 2), [("a", rnd.choice(["v1", "v2"]))]) for i in range(500)]
     land = Landing(spark, POLL_SCHEMA)
-    land.land([poll(1, 0, [("a", "v1"), ("b", "v2")]), poll(2, 3, [("a", "v1")])])
-    land.land([poll(3, 200, [("c", "v1")])])
-    land.land([poll(4, 205, [("c", "v1")]), poll(4, 205, [("c", "v1")])])
     work, ckpt = land.dir("work"), land.dir("ckpt")
-    current = arrival_streams.run_vehicle_sessions(land.stream(), work, ckpt, lateness="1 hour")
-    changes = arrival_streams.read_all_versions(spark, f"{work}/session_changes", arrival_streams._SESSION_OUT)
-    closed = {(r.vehicleId, r.session_start.minute) for r in changes.filter("kind = 'closed'").collect()}
-    assert ("v1", 0) in closed and ("v2", 0) in closed
-    sightings = spark.read.parquet(land.path).transform(arrival_streams.arrivals.parse_payloads).select(
-        "vehicleId", "poll_id", "polled_at").distinct()
-    expected = arrival_streams.sessions_of(sightings).collect()
-    assert normalise(current.collect()) == normalise(expected)
+    for part in range(0, 500, 170):
+        land.land(rows[part:part + 170] + rows[:3])
+        if part != 170:
+            got = arrival_streams.run_vehicle_sessions(land.stream(files), work, ckpt)
+    want = []
+    for vehicle in ("v1", "v2"):
+        session = []
+        for at in sorted(polled_at for _, _, polled_at, _, body in rows if json.loads(body)[0]["vehicleId"] == vehicle):
+            if session and at - session[-1] > dt.timedelta(minutes=5):
+                want.append((vehicle, session[0], session[-1], len(session)))
+                session = []
+            session.append(at)
+        want.append((vehicle, session[0], session[-1], len(session)))
+    assert sorted(map(tuple, got.collect())) == want
 
 
 def test_csv_stream_loads_the_clean_reports_of_all_files(spark, data_root):
