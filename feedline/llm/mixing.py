@@ -120,7 +120,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_p
     reach = F.sum("words").over(Window.partitionBy("source_no").orderBy("block"))
     blocks = materialize(blocks.withColumn("end", reach).select(
         "source_no", "block", (F.col("end") - F.col("words")).alias("begin"), "end", "rest"))
-    last = blocks.where("begin < rest and rest < end").select("source_no", F.col("block").alias("last_block"), "begin")
+    last = blocks.where("begin < rest and rest <= end").select("source_no", F.col("block").alias("last_block"), "begin")
     keyed = keyed.join(last, "source_no", "left")
     ended = F.col("block") == F.col("last_block")
     # In that block, documents are tried from the longest to the shortest and used while they fit.
@@ -152,11 +152,12 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), tot
     plan = mix_sources(docs, weights, total_percent, shards, seed).select(
         F.col("doc_id").alias("_id"), F.col("place").alias("_place"), F.posexplode("shards").alias("_pass", "_shard"))
     plan = plan.dropDuplicates(["_id", "_place", "_pass"])
-    place = F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"])
-    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["_id"]) & (place == plan["_place"]))
+    # The documents' own columns travel in one, so their names can't clash with the plan's.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("_row"), F.xxhash64(F.lit(seed), docs["doc_id"], docs["text"]).alias("_at"))
+    joined = rows.join(plan, F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.col("_at") == F.col("_place")))
     # Each shard has partitions of its own, which cut its shuffled order into equal ranges of the key.
     cuts = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
     key = F.xxhash64("_place", "_pass")
     cut = F.shiftright((F.shiftright(key, 33) + F.lit(1 << 30)) * F.lit(cuts).cast("long"), 31)
     placed = joined.repartitionById(shards * cuts, (F.col("_shard") * cuts + cut).cast("int"))
-    return placed.sortWithinPartitions(key).select(*[docs[c] for c in docs.columns])
+    return placed.sortWithinPartitions(key).select("_row.*")

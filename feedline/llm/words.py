@@ -4,11 +4,12 @@ A word is a run of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return. Texts stay in the Arrow buffer they arrive in;
 no Python string is made per word. Each word's hash is a polynomial over its
 bytes taken from running sums, so the cost per byte does not depend on word
-length.
+length. Long spans can be made up so that such polynomials agree, so those are hashed with BLAKE2.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +23,9 @@ ship_by_value(__name__)
 #: Bytes of text handled at once (a longer text is handled on its own).
 SLICE_BYTES = 4 << 20
 
+#: Spans of at least this many bytes are hashed one by one.
+LONG_BYTES = 512
+
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -76,6 +80,7 @@ class Words:
     first: np.ndarray
     space: np.ndarray
     sums: np.ndarray
+    fold_case: bool = False
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -89,7 +94,12 @@ class Words:
         back = _power_table(_INVERSE, len(self.data) + 1)
         h = self.sums[end] - self.sums[start]
         h *= back[start]
-        return mix(h + (end - start).astype(np.uint64))
+        h = mix(h + (end - start).astype(np.uint64))
+        for i in np.flatnonzero(end - start >= LONG_BYTES):
+            span = self.data[start[i]:end[i]].tobytes()
+            # On bytes, lower() changes A-Z only.
+            h[i] = int.from_bytes(hashlib.blake2b(span.lower() if self.fold_case else span, digest_size=8).digest(), "little")
+        return h
 
     def hashes(self) -> np.ndarray:
         return self.span_hashes(self.start, self.end)
@@ -139,7 +149,7 @@ def find_words(column: pa.Array, fold_case: bool = False) -> Words:
     codes *= _power_table(_BASE, n)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(codes, out=sums[1:])
-    return Words(data, offsets, start, end, np.searchsorted(start, offsets), space, sums)
+    return Words(data, offsets, start, end, np.searchsorted(start, offsets), space, sums, fold_case)
 
 
 def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
