@@ -244,13 +244,60 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             ], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Unpack the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``."""
+def _matrices(spark: SparkSession, path: str) -> DataFrame:
+    """The stored matrices, each with the number of ids ``before`` it in the whole collection."""
     stored = spark.read.parquet(path)
     # One row per shard file.
     order = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = stored.groupBy("shard").agg(F.sum("tokens").alias("tokens")).select(
         "shard", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("shard_before"))
-    return (stored.join(F.broadcast(shards), "shard")
-            .select((F.col("before") + F.col("shard_before")).alias("before"), "doc_ids", "doc_tokens", "matrix")
-            .mapInArrow(_read_batches, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    return stored.join(F.broadcast(shards), "shard").select(
+        (F.col("before") + F.col("shard_before")).alias("before"), "doc_ids", "doc_tokens", "matrix")
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Unpack the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``."""
+    return _matrices(spark, path).mapInArrow(_read_batches, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def _search(spark: SparkSession, path: str, answer: Callable[[WaveletMatrix, int, np.ndarray, np.ndarray], dict], schema: str) -> DataFrame:
+    """Rows that ``answer`` finds in each stored matrix, given its place in the collection and its documents' ids and ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                matrix = WaveletMatrix.from_bytes(batch.column("matrix")[row].as_py())
+                ends = np.cumsum(batch.column("doc_tokens")[row].values.to_numpy())
+                yield pa.RecordBatch.from_pydict(answer(matrix, batch.column("before")[row].as_py(), batch.column("doc_ids")[row].values, ends))
+
+    return _matrices(spark, path).mapInArrow(run, schema)
+
+
+def tokens_at(spark: SparkSession, path: str, places: list[int]) -> DataFrame:
+    """The token at each of a few places of the collection, as ``place`` and ``token``; nothing is unpacked."""
+
+    def answer(matrix: WaveletMatrix, before: int, ids: pa.Array, ends: np.ndarray) -> dict:
+        here = [p for p in places if before <= p < before + matrix.length]
+        return {"place": pa.array(here, pa.int64()), "token": pa.array([matrix.access(p - before) for p in here], pa.int64())}
+
+    return _search(spark, path, answer, "place long, token long")
+
+
+def count_tokens(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """How often each of a few token ids occurs in the collection, as ``token`` and ``uses``."""
+
+    def answer(matrix: WaveletMatrix, before: int, ids: pa.Array, ends: np.ndarray) -> dict:
+        return {"token": pa.array(tokens, pa.int64()), "uses": pa.array([matrix.count(t) for t in tokens], pa.int64())}
+
+    return _search(spark, path, answer, "token long, uses long").groupBy("token").agg(F.sum("uses").alias("uses"))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every occurrence of a token id: ``doc_id`` and its ``position`` among the document's ids, from 0."""
+
+    def answer(matrix: WaveletMatrix, before: int, ids: pa.Array, ends: np.ndarray) -> dict:
+        at = np.array([matrix.locate(token, k) for k in range(matrix.count(token))], dtype=np.int64)
+        doc = np.searchsorted(ends, at, side="right")
+        return {"doc_id": ids.take(pa.array(doc)), "position": pa.array(at - np.append(0, ends)[doc])}
+
+    return _search(spark, path, answer, "doc_id long, position long")
