@@ -81,7 +81,7 @@ def parts(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
         at += len(batch)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int) -> pa.Table:
+def _sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int) -> DataFrame:
     """At most ``rows`` labelled texts ``(text, label)``, the same ones on every run.
 
     Ids are taken in the order of their hash, so the sample has the labels' own
@@ -92,7 +92,38 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumnRenamed("doc_id", "id"))
     # ``ids`` holds at most ``rows`` rows of two numbers.
     found = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("string")).join(F.broadcast(ids), "id")
-    return found.dropDuplicates(["id"]).orderBy("id").select("text", "label").toArrow()
+    return found.dropDuplicates(["id"]).orderBy("id").select("text", "label")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int) -> pa.Table:
+    """The sampled texts themselves (see :func:`_sample`)."""
+    return _sample(docs, labels, label, learn, rows).toArrow()
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in W.slices(batch):
+            words = W.find_words(part.column("text"))
+            hashes = words.hashes()
+            text_of = np.repeat(np.arange(len(words)), words.counts)
+            cell, uses = np.unique(text_of * BUCKETS + word_buckets(hashes), return_counts=True)
+            first = pa.array(np.searchsorted(cell, np.arange(len(words) + 1) * BUCKETS), pa.int32())
+            shapes = text_shapes(words, hashes)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("label"), pa.ListArray.from_arrays(first, pa.array(cell % BUCKETS, pa.int32())),
+                 pa.ListArray.from_arrays(first, pa.array(uses, pa.int32())),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * SHAPES, pa.int32()), pa.array(shapes.ravel()))],
+                names=["label", "buckets", "uses", "shapes"])
+
+
+def described_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Column, rows: int) -> pa.Table:
+    """The features of :func:`labelled_sample`, found where the texts are: only counts reach the driver.
+
+    Columns: ``label``, the ``buckets`` of a text's words with the ``uses`` of each, and its ``shapes``. A text has at
+    most ``BUCKETS`` of them, however long it is.
+    """
+    sample = _sample(docs, labels, label, learn, rows)
+    return sample.mapInArrow(_describe, "label double, buckets array<int>, uses array<int>, shapes array<float>").toArrow()
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -54,25 +54,37 @@ class Machine:
         return X.sigmoid(self.slope * self.raw(part) + self.offset)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 256) -> Machine:
-    """Fit on four fifths of the sample and calibrate on the rest.
+def pair_scores(p: dict[str, np.ndarray], x: np.ndarray, s: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Raw scores of texts with word shares ``x``, shapes ``s`` and ``n`` words, and what their gradients need."""
+    total = x @ p["words"] + s @ p["shapes"]
+    inverse = x / n[:, None]
+    squares = inverse @ (p["words"][:, 1:] ** 2).sum(axis=1) + (s**2) @ (p["shapes"][:, 1:] ** 2).sum(axis=1)
+    return p["bias"][0] + total[:, 0] + ((total[:, 1:] ** 2).sum(axis=1) - squares) / 2, total, inverse
+
+
+def fit(sample: pa.Table, steps: int = 400, batch: int = 256) -> Machine:
+    """Fit on four fifths of a described sample and calibrate on the rest.
 
     Without two kinds of labels every text gets the one label's probability.
     """
+    labels = sample.column("label").to_numpy()
     if len(labels) < 10 or labels.min() == labels.max():
         share = (labels.sum() + 1) / (len(labels) + 2)
         return Machine(np.zeros((X.BUCKETS, 1 + RANK), np.float32), np.zeros((X.SHAPES, 1 + RANK), np.float32),
                        float(np.log(share / (1 - share))))
-    # Half precision and one part at a time: the sample's features must fit in the driver.
-    x = np.zeros((len(labels), X.BUCKETS), np.float16)
-    s = np.zeros((len(labels), X.SHAPES), np.float32)
-    n = np.ones(len(labels), np.float32)
-    for at, part in X.parts(texts):
-        words = W.find_words(part)
-        hashes = words.hashes()
-        X.fill_shares(x[at], X.word_buckets(hashes), words.first)
-        s[at] = X.text_shapes(words, hashes)
-        n[at] = np.maximum(words.counts, 1)
+    buckets, uses, shapes = (sample.column(c).combine_chunks() for c in ("buckets", "uses", "shapes"))
+    first = buckets.offsets.to_numpy()
+    bucket, use = buckets.values.to_numpy(), uses.values.to_numpy()
+    s = shapes.values.to_numpy().reshape(-1, X.SHAPES)
+    n = np.array([max(use[a:b].sum(), 1) for a, b in zip(first, first[1:])], dtype=np.float32)
+
+    def shares(at: np.ndarray) -> np.ndarray:
+        """One row per text: the share of its words in each bucket. Rows are made when needed, so memory stays small."""
+        x = np.zeros((len(at), X.BUCKETS), np.float32)
+        for row, d in enumerate(at):
+            x[row, bucket[first[d]:first[d + 1]]] = use[first[d]:first[d + 1]] / n[d]
+        return x
+
     rng = np.random.default_rng(3)
     order = rng.permutation(len(labels))
     taught, rest = order[len(order) // 5:], order[: len(order) // 5]
@@ -82,11 +94,8 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 256)
     adam = X.Adam(p, 0.05)
     for step in range(steps):
         at = rng.choice(taught, batch)
-        xb, sb = x[at].astype(np.float32), s[at]
-        total = xb @ p["words"] + sb @ p["shapes"]
-        inverse = xb / n[at, None]
-        squares = inverse @ (p["words"][:, 1:] ** 2).sum(axis=1) + (sb**2) @ (p["shapes"][:, 1:] ** 2).sum(axis=1)
-        raw = p["bias"][0] + total[:, 0] + ((total[:, 1:] ** 2).sum(axis=1) - squares) / 2
+        xb, sb = shares(at), s[at]
+        raw, total, inverse = pair_scores(p, xb, sb, n[at])
         miss = ((X.sigmoid(raw) - labels[at]) / batch).astype(np.float32)
         back = miss[:, None] * np.concatenate([np.ones((batch, 1), np.float32), total[:, 1:]], axis=1)
         grads = {"words": xb.T @ back, "shapes": sb.T @ back, "bias": miss.sum(keepdims=True)}
@@ -95,7 +104,7 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 400, batch: int = 256)
         grads["words"] += 1e-5 * p["words"]
         adam.step(grads, 1 - step / steps)
     made = Machine(p["words"], p["shapes"], float(p["bias"][0]))
-    raw = np.concatenate([made.raw(part) for _, part in X.parts(texts)])[rest]
+    raw = np.concatenate([pair_scores(p, shares(at), s[at], n[at])[0] for at in np.array_split(rest, len(rest) // batch + 1)])
     made.slope, made.offset = X.calibrate(raw, labels[rest])
     return made
 
@@ -113,8 +122,7 @@ def _score_batches(model) -> Callable:
 
 def train_machine(docs: DataFrame, labels: DataFrame, learn: Column) -> Machine:
     """Fit a machine on labelled texts; ``learn`` says which rows of ``labels`` may teach."""
-    sample = X.labelled_sample(docs, labels, "quality", learn, SAMPLE_ROWS)
-    return fit(sample.column("text").combine_chunks(), sample.column("label").to_numpy())
+    return fit(X.described_sample(docs, labels, "quality", learn, SAMPLE_ROWS))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:

@@ -166,6 +166,17 @@ def test_near_duplicates_at_a_low_similarity(spark):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_mix_that_ends_with_a_block(spark):
+    """Sources of equal one-word texts, so that a target can end exactly where a block ends."""
+    for many in (1000, 3000):
+        rows = [(i, "w", "a" if i < many else "b", 7, 8) for i in range(many + 10)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _shard int, _id int")
+        taken = {(r.target, r.taken) for r in mixing.mix_sources(docs).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()}
+        assert len(taken) == 2 and all(abs(target - got) <= 1 for target, got in taken)
+        mixed = mixing.mixed_documents(docs)
+        assert mixed.columns == docs.columns and mixed.where("_shard = 7 and _id = 8").count() == sum(got for _, got in taken)
+
+
 def test_mix_meets_targets(docs, nothing):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == len(made_up_rows())
@@ -270,6 +281,19 @@ def test_quality_of_odd_texts(docs, labels, nothing):
     assert quality_classifier.drop_low_quality(nothing, labels).count() == 0
 
 
+def test_pair_scores_equal_the_sum_over_all_pairs():
+    """Two texts of four words each in three buckets, with two shapes."""
+    rng = np.random.default_rng(2)
+    weights = {"words": rng.normal(size=(3, 1 + 5)), "shapes": rng.normal(size=(2, 1 + 5)), "bias": np.array([0.3])}
+    uses, shapes = np.array([[2, 1, 1], [0, 4, 0]]), rng.normal(size=(2, 2))
+    got = quality_classifier.pair_scores(weights, uses / 4, shapes, np.array([4.0, 4.0]))[0]
+    for d in range(2):
+        parts = [(weights["words"][b], 1 / 4) for b in range(3) for _ in range(uses[d, b])] + [(weights["shapes"][k], shapes[d, k]) for k in range(2)]
+        want = 0.3 + sum(w[0] * x for w, x in parts)
+        want += sum(parts[i][0][1:] @ parts[j][0][1:] * parts[i][1] * parts[j][1] for i in range(len(parts)) for j in range(i))
+        assert math.isclose(got[d], want)
+
+
 def test_wavelet_matrix_answers():
     rng = np.random.default_rng(0)
     for n in (1, 511, 512, 513, 3000):
@@ -281,12 +305,25 @@ def test_wavelet_matrix_answers():
             assert matrix.count(token) == len(at) and [matrix.locate(token, k) for k in range(len(at))] == at.tolist()
 
 
+def alike_words() -> list[str]:
+    """Two long words made up so that any polynomial of their letters modulo a power of two is the same."""
+    turns = [bin(i).count("1") % 2 for i in range(2048)]
+    return ["".join("ab"[t] for t in turns), "".join("ba"[t] for t in turns)]
+
+
+def test_long_words_made_to_collide_have_their_own_hashes():
+    from feedline.llm import words
+
+    found = words.find_words(pa.array([" ".join([*alike_words(), alike_words()[0].upper()])]), fold_case=True).hashes()
+    assert found[0] != found[1] and found[0] == found[2]
+
+
 def odd_strings() -> list[str]:
     """Strings made up of characters that tokenizers treat in special ways."""
     rnd = random.Random(1)
     letters = "aaabbeet   \n\t'sSΣσİßéÉ  　\x1c\x85１２12½中文かな한글😀!?.,<|>#\x00​ŉ"
     texts = ["".join(rnd.choice(letters) for _ in range(rnd.randint(0, 60))) for _ in range(1500)]
-    return texts + ["a" * 3000, "the<|endoftext|> <|startoftext|>x", "x <|endoftext|>\n", "\n <|endoftext|> a", "don't they'll", ""]
+    return texts + alike_words() + ["a" * 3000, "the<|endoftext|> <|startoftext|>x", "x <|endoftext|>\n", "\n <|endoftext|> a", "don't they'll", ""]
 
 
 def test_tokens_equal_those_of_the_tokenizers_library():
@@ -319,6 +356,14 @@ def test_stored_tokens_come_back(spark, docs, scratch):
         ids = [*library.encode(text, add_special_tokens=False).ids, 0]
         assert tuple(r) == (i, at, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes()))
         at += len(ids)
+    every = [(i, k, x) for i, t in sorted((i, t or "") for i, t, *_ in made_up_rows() if i is not None)
+             for k, x in enumerate([*library.encode(t, add_special_tokens=False).ids, 0])]
+    places, common = [0, 17, len(every) - 1, len(every)], Counter(x for *_, x in every).most_common(2)
+    assert {tuple(r) for r in token_store.tokens_at(spark, path, places).collect()} == {(p, every[p][2]) for p in places[:3]}
+    assert {tuple(r) for r in token_store.count_tokens(spark, path, [x for x, _ in common]).collect()} == set(common)
+    found = token_store.find_token(spark, path, common[0][0]).collect()
+    assert Counter(map(tuple, found)) == Counter((i, k) for i, k, x in every if x == common[0][0])
+    assert token_store.count_tokens(spark, path, [60_000]).first().uses == 0
 
 
 def test_pipeline_keeps_columns_and_drops_copies(spark, data_root):
@@ -326,7 +371,21 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, data_root):
 
     tables = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        columns, docs = docs.columns, stage(spark, docs, tables)
-        assert docs.columns == columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before, docs = docs, stage(spark, docs, tables)
+        assert docs.columns == before.columns
+        if name == "exact_copies":
+            kept = {r.text or "": r.doc_id for r in before.groupBy("text").agg(F.max("doc_id").alias("doc_id")).collect()}
+            assert sorted(r.doc_id for r in docs.collect()) == sorted(kept.values())
+        if name == "near_copies":
+            groups = near_dedup.near_duplicates(before, 5, 80).groupBy("component_id").count().count()
+            assert docs.count() == groups
     assert corpus_pipeline.run(spark, tables).columns == ["doc_id", "ids", "decoded"]
+
+
+def test_pipeline_stages_on_no_documents(spark, data_root):
+    import corpus_pipeline
+
+    tables = os.path.join(data_root, "odd")
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, spark.read.parquet(f"{tables}/documents.parquet").where("false"), tables).count() == 0
