@@ -63,3 +63,23 @@ def map_with_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = enrich.collect_side_input(read_table(spark, tables_dir, DIRECTORY), "line", "adjust_minutes")
     schema = T.StructType([T.StructField("line", T.StringType()), T.StructField("value", T.LongType())])
     return enrich.map_with_lookup(raw, adjust_delay, lookup, ["line", "delay_time"], schema, passthrough=["id"])
+
+
+def loaded_report_id(timedetails, line, status, reason, delay_time, route, lookup):
+    """Row function: the record id under which a landed row's report was loaded, or 0."""
+    cleaned = [v if v is None else v.strip("'\"") for v in (timedetails, status, reason, delay_time, route)]
+    if cleaned[1] is not None and cleaned[1] != text.GOOD_SERVICE:
+        cleaned[1] = text.DELAY
+    return (lookup.get((cleaned[0], line, *cleaned[1:]), 0),)
+
+
+def trace_loaded_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every landed row, the lowest record id under which the curated table holds its report."""
+    columns = ["timedetails", "line", "status", "reason", "delay_time", "route"]
+    ids = read_table(spark, tables_dir, "status_loaded").groupBy(*columns).agg(F.min("record_id").alias("record_id"))
+    key = [F.col(c) if c == "line" else text.strip_quote_runs(c) for c in columns]
+    key[2] = text.recode_status(key[2])
+    # The dictionary's columns are renamed, as the landed rows have the same ones.
+    named = ids.toDF(*[f"key_{c}" for c in columns], "record_id")
+    return enrich.map_with_dictionary(read_table(spark, tables_dir, RAW), loaded_report_id, named, "record_id", key, columns,
+                                      T.StructType([T.StructField("loaded_as", T.LongType())]), passthrough=["id"])
