@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from feedline.llm import words as W
 from feedline.llm.components import connected_components
 from feedline.sources.executor import ship_by_value
-from feedline.sources.storage import materialize
+from feedline.sources.files import write_and_read_parquet
+from feedline.sources.storage import fresh_dir, materialize
 
 ship_by_value(__name__)
 
@@ -344,4 +345,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that with the smallest ``doc_id``."""
     gone = near_duplicates(docs, shingle_words, percent).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    # Stored, so that Spark knows how few they are and need not move the texts to them.
+    gone = write_and_read_parquet(gone, fresh_dir(docs.sparkSession, "near-copies"))
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
