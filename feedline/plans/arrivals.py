@@ -6,7 +6,7 @@ Each function takes a session and the folder holding ``arrival_polls`` (and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions import text
@@ -29,8 +29,11 @@ def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_arrival_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per arrival prediction of every landed response, with a declared schema."""
-    return _records(spark, tables_dir)
+    """One row per arrival prediction of every landed response, with a declared schema.
+
+    Polls and polls without any record are counted on the way, as the query's observed metrics ``arrival_payloads``.
+    """
+    return arrivals.parse_payloads(read_table(spark, tables_dir, POLLS), observation=Observation("arrival_payloads"))
 
 
 def encode_arrival_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
