@@ -10,12 +10,15 @@ executor-side code self-contained (standard library, pandas, pyarrow).
 
 from __future__ import annotations
 
+import pickle
 import sys
 import types
+import uuid
 from collections.abc import Callable, Hashable
 from typing import Any
 
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_by_value(module_name: str) -> None:
@@ -37,4 +40,19 @@ def once_per_process(name: str, key: Hashable, make: Callable[[], Any]) -> Any:
     return kept[name][1]
 
 
+class SharedValue:
+    """An object of this package's own classes, broadcast together with their code.
+
+    A plain broadcast names an object's class by its module, which executors may not have.
+    """
+
+    def __init__(self, spark: SparkSession, value: Any) -> None:
+        self._kind, self._key = type(value).__qualname__, uuid.uuid4().hex
+        self._sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @property
+    def value(self) -> Any:
+        return once_per_process(self._kind, self._key, lambda: pickle.loads(self._sent.value))
+
+
 ship_by_value(__name__)
