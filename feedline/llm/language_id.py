@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm import words as W
-from feedline.sources.executor import ship_by_value
+from feedline.sources.executor import SharedValue, ship_by_value
 
 ship_by_value(__name__)
 
@@ -211,7 +211,7 @@ def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
     sample = _sample(rows)
     names = sample.column("lang").to_pylist() or [UNKNOWN]
     texts = sample.column("text").combine_chunks() if len(sample) else pa.array([""])
-    model = docs.sparkSession.sparkContext.broadcast(fit(texts, names))
+    model = SharedValue(docs.sparkSession, fit(texts, names))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
     return rows.select("doc_id", "held_out", "text", lettered).mapInArrow(
         _predict_batches(model), "doc_id long, held_out boolean, lang_pred string, score double, "

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm import words as W
-from feedline.sources.executor import ship_by_value
+from feedline.sources.executor import SharedValue, ship_by_value
 from feedline.sources.storage import materialize
 
 ship_by_value(__name__)
@@ -322,7 +322,7 @@ def score_texts(docs: DataFrame, held_out: F.Column) -> DataFrame:
     share[head.classes[own]] += head.counts[own]
     share[1 + layout.own:] += sizes[:, 0]
     weights = train(taught, head, share / share.sum())
-    model = spark.sparkContext.broadcast(Model(head, next_class(weights), log_class))
+    model = SharedValue(spark, Model(head, next_class(weights), log_class))
 
     scored = materialize(docs.mapInArrow(
         _score_batches(model), "doc_id long, held_out boolean, n_tokens long, head_known long, head_log double, "

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm import features as X
 from feedline.llm import words as W
-from feedline.sources.executor import ship_by_value
+from feedline.sources.executor import SharedValue, ship_by_value
 
 ship_by_value(__name__)
 
@@ -134,7 +134,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column) -> DataF
     NULL texts are scored as empty ones. Only the text is looked at.
     """
     out = F.coalesce(held_out, F.lit(False))
-    model = docs.sparkSession.sparkContext.broadcast(train_machine(docs, labels, ~out))
+    model = SharedValue(docs.sparkSession, train_machine(docs, labels, ~out))
     rows = docs.select(F.col("doc_id").cast("long"), out.alias("held_out"), F.col("text").cast("string"))
     return rows.mapInArrow(_score_batches(model), "doc_id long, held_out boolean, score double").withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int"))
@@ -152,5 +152,5 @@ def _keep_batches(model, text: str) -> Callable:
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose predicted quality is 0; a NULL text is judged as an empty one."""
-    model = docs.sparkSession.sparkContext.broadcast(train_machine(docs, labels, F.lit(True)))
+    model = SharedValue(docs.sparkSession, train_machine(docs, labels, F.lit(True)))
     return docs.mapInArrow(_keep_batches(model, "text"), docs.schema)

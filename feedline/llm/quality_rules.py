@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedline.llm import features as X
 from feedline.llm import words as W
-from feedline.sources.executor import ship_by_value
+from feedline.sources.executor import SharedValue, ship_by_value
 
 ship_by_value(__name__)
 
@@ -133,7 +133,7 @@ def judge_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     no words and fails.
     """
     sample = X.labelled_sample(docs, labels, "quality", F.lit(True), SAMPLE_ROWS)
-    rule = docs.sparkSession.sparkContext.broadcast(fit(sample.column("text").combine_chunks(), sample.column("label").to_numpy()))
+    rule = SharedValue(docs.sparkSession, fit(sample.column("text").combine_chunks(), sample.column("label").to_numpy()))
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _judge_batches(rule), "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
         "n_repeat_words long, base_failed boolean, kept boolean, score double")
