@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedline.sources.storage import fresh_dir, fresh_name
 from feedline.streaming import arrivals as arrival_streams
+from feedline.streaming import changelog
 from feedline.streaming import reports as report_streams
-from feedline.streaming.common import landed_table_path, read_landed
+from feedline.streaming.common import MAX_FILES_PER_TRIGGER, landed_table_path, read_landed
 
 
-def landed_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def landed_stream(spark: SparkSession, tables_dir: str, name: str,
+                  max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Table ``name`` of ``tables_dir`` as a streaming DataFrame with its stored schema."""
     path = landed_table_path(tables_dir, name)
-    return read_landed(spark, path, spark.read.parquet(path).schema)
+    return read_landed(spark, path, spark.read.parquet(path).schema, max_files_per_trigger)
 
 
 def arrivals_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,6 +36,18 @@ def arrivals_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("key string, value string").parquet(sink.path)
 
 
+def arrivals_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, changed and vanished arrivals of each answer, published to a Parquet folder standing in for the topic.
+
+    The backlog is one micro-batch, as its files need not be in the order of the polls.
+    """
+    topic = fresh_dir(spark, "arrivals-changes")
+    changelog.publish_changes(
+        landed_stream(spark, tables_dir, "arrival_polls", None), arrival_streams.TopicSink("parquet", path=topic),
+        fresh_dir(spark, "arrivals-boards"), fresh_dir(spark, "arrivals-changes-checkpoint"))
+    return changelog.read_changes(spark, topic)
+
+
 def stream_arrivals_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each arrival prediction once, from the first poll that held it."""
     return arrival_streams.run_first_seen(landed_stream(spark, tables_dir, "arrival_polls"),
