@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,15 +63,31 @@ def insert_overwrite(df: DataFrame, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def partition_value(col: str) -> Column:
+    """A text column as a partition value: ``=`` and the text, NULL for NULL.
+
+    Partition folders can't tell an empty text from NULL, so text columns are not used as they are.
+    """
+    return F.concat(F.lit("="), F.col(col))
+
+
 def save_table(df: DataFrame, table: str, path: str | None = None, fmt: str | None = None,
                partition_by: Sequence[str] = ()) -> None:
     """Create ``table`` from ``df`` if it is missing, else append by column name.
 
     A new table is written at ``path`` when given (an external table in the
-    shared storage) and partitioned by ``partition_by``. An existing table
-    keeps its own format and partitioning.
+    shared storage) and partitioned by ``partition_by``. For a text column ``c`` the
+    partitions are those of an added column ``c_partition`` (see :func:`partition_value`), on which
+    readers filter to skip partitions. Rows are brought together by partition, so
+    each gets few files. An existing table keeps its own format and partitioning; name the
+    same ``partition_by`` when appending to it.
     """
     spark = df.sparkSession
+    texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+    df = df.withColumns({f"{c}_partition": partition_value(c) for c in texts}) if texts else df
+    partition_by = [f"{c}_partition" if c in texts else c for c in partition_by]
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     if table_exists(spark, table):
         insert_append(df, table)
         return

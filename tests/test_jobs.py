@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedline.plans import jobs
 from feedline.sources import shards, tables
 from feedline.sources.jdbc import CatalogTableStore
+from feedline.sources.storage import fresh_dir, fresh_name
 from oracle import normalise
 
 RAW_SCHEMA = "id bigint, timedetails string, line string, status string, reason string, delay_time string, route string"
@@ -234,3 +235,14 @@ def test_formats_replace_earlier_output(spark):
     for _ in range(2):
         report = jobs.convert_formats(spark, work + "/csv", work + "/out", ["json", "tsv"], schema, mode="overwrite")
         assert {tuple(r) for r in report.collect()} == {("json", 1, 0, 0), ("tsv", 1, 0, 0)}
+
+
+def test_partitioned_table_keeps_empty_texts_and_nulls_apart(spark):
+    rows = [(1, ""), (2, None), (3, "a/b=c"), (4, " "), (5, "A"), (6, "a")]
+    df, name = spark.createDataFrame(rows, "no long, line string"), fresh_name("by_line")
+    path = fresh_dir(spark, "by-line")
+    for _ in range(2):
+        tables.save_table(df, name, path=path, partition_by=["line"])
+    stored = spark.table(name)
+    assert sorted(tuple(r) for r in stored.select("no", "line").collect()) == sorted(rows * 2)
+    assert len(spark.sql(f"SHOW PARTITIONS {name}").collect()) == len(rows)
