@@ -67,13 +67,16 @@ def read_all_versions(spark: SparkSession, root: str, schema: T.StructType) -> D
     """Every micro-batch output under ``root``, with its ``batch`` number.
 
     When a batch was written more than once (a replay), one attempt is taken:
-    the first in name order.
+    the first in name order. The list of attempts is small and goes to the rows, as
+    otherwise all rows of a micro-batch would meet in one task.
     """
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType()),
                                                      T.StructField("attempt", T.StringType())])
     versions = spark.read.schema(with_batch).option("basePath", root).parquet(f"{root}/batch=*/attempt=*")
-    chosen = versions.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return versions.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+    # With a count, Spark finds the attempts by hashing; it would sort all rows for the least text.
+    attempts = versions.groupBy("batch", "attempt").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 0")
+    chosen = attempts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return versions.join(F.broadcast(chosen), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def read_earlier_versions(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from feedline.functions import text
 from feedline.operators import cleaning
 from feedline.operators.cleaning import REPORT_KEYS
-from feedline.operators.ordered import BLOCK, with_range_blocks
+from feedline.operators.ordered import BLOCK, deal_out, with_range_blocks
 from feedline.plans import jobs
 from feedline.sources import csv_text, files
 from feedline.sources.executor import ship_by_value
@@ -41,6 +41,7 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 GOOD_SERVICE = text.GOOD_SERVICE
+_ROWS_IN_TASK = 1_000_000
 
 
 # ------------------------------------------------------------- delay windows
@@ -81,18 +82,19 @@ def run_line_delay_windows(raw: DataFrame, out_root: str, checkpoint: str) -> Da
 
 # --------------------------------------------------------------- delay alerts
 
-def delay_alerts(rows: DataFrame) -> DataFrame:
+def delay_alerts(rows: DataFrame, size: int) -> DataFrame:
     """Rows (id, line, status) at which a line goes from good service, or nothing, to a delay.
 
-    ``rows`` has one row per id. Each row is compared with its line's previous one
+    ``rows`` has one row per id, and about ``size`` rows. Each row is compared with its line's previous one
     inside a range of ids; a line's first row in a range is compared with the line's
     last row before that range. So no task needs all rows of a busy line.
     """
     order = F.col("id").asc_nulls_last()
-    blocked = with_range_blocks(rows.withColumn("delayed", F.col("status") != GOOD_SERVICE), [order])
+    blocks = max(-(-size // _ROWS_IN_TASK), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocked = with_range_blocks(rows.withColumn("delayed", F.col("status") != GOOD_SERVICE), [order], blocks)
     last = blocked.groupBy("line", BLOCK).agg(F.max_by("delayed", F.struct(F.col("id").isNull(), "id")).alias("last"))
     carry = last.select("line", BLOCK, F.lag("last").over(Window.partitionBy("line").orderBy(BLOCK)).alias("carry"))
-    inside = blocked.withColumn("before", F.lag("delayed").over(Window.partitionBy(BLOCK, "line").orderBy(order)))
+    inside = deal_out(blocked, [BLOCK, "line"], size, _ROWS_IN_TASK).withColumn("before", F.lag("delayed").over(Window.partitionBy(BLOCK, "line").orderBy(order)))
     starts = inside.filter(F.col("before").isNull()).join(carry, ["line", BLOCK]).withColumn("before", F.col("carry"))
     compared = inside.filter(F.col("before").isNotNull()).unionByName(starts.drop("carry"))
     return compared.filter(F.col("delayed") & ~F.coalesce("before", F.lit(False))).select("id", "line", "status")
@@ -110,8 +112,9 @@ def run_delay_alerts(raw: DataFrame, out_root: str, checkpoint: str) -> DataFram
     )
     run_available(rows.writeStream.foreachBatch(lambda df, batch_id: write_version(df, out_root, batch_id)), checkpoint)
     stored = read_all_versions(raw.sparkSession, out_root, ALERT_SCHEMA)
-    first = stored.groupBy("id").agg(F.min(F.struct("batch", "line", "status")).alias("first"))
-    return delay_alerts(first.select("id", "first.line", "first.status"))
+    size = stored.count()
+    first = deal_out(stored, ["id"], size, _ROWS_IN_TASK).groupBy("id").agg(F.min(F.struct("batch", "line", "status")).alias("first"))
+    return delay_alerts(first.select("id", "first.line", "first.status"), size)
 
 
 # ---------------------------------------------------------- curated loading

@@ -9,9 +9,11 @@ import tempfile
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedline.plans import jobs
 from feedline.streaming import arrivals as arrival_streams
+from feedline.streaming import common
 from feedline.streaming import reports as report_streams
 from feedline.streaming.common import read_landed
 from oracle import normalise
@@ -189,3 +191,20 @@ def test_topic_stream_publishes_what_the_batch_encoding_gives(spark, data_root):
     batch = arrivals.encode_arrival_messages(spark, tables).collect()
     assert normalise([(m.key, json.dumps(json.loads(m.value), sort_keys=True)) for m in published]) == normalise(
         [(m.key, json.dumps(json.loads(m.value), sort_keys=True)) for m in batch])
+
+
+def test_rows_of_one_micro_batch_are_read_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/versions"
+    rows = spark.range(0, 40_000, 1, 8)
+    common.write_version(rows, root, 0)
+    common.write_version(rows, root, 0)
+    with_small_limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "16k"}
+    for key, value in with_small_limits.items():
+        spark.conf.set(key, value)
+    try:
+        got = common.read_all_versions(spark, root, rows.schema)
+        per_task = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key in with_small_limits:
+            spark.conf.unset(key)
+    assert sum(per_task) == 40_000 and max(per_task) < 20_000
