@@ -66,3 +66,12 @@ def test_changes_do_not_depend_on_triggers(spark, parts):
 def test_no_polls_give_no_changes(spark):
     none = spark.createDataFrame([], POLLS).withColumn("published", F.lit(False))
     assert changelog.board_changes(none).isEmpty()
+
+
+def test_large_answers_are_compared_by_more_tasks(spark, monkeypatch):
+    answers = spark.createDataFrame([p for p in made_up_polls() if p[2] and p[2][0] == "["], POLLS).withColumn("published", F.lit(False))
+    whole = sorted(map(str, changelog.board_changes(answers).collect()))
+    monkeypatch.setattr(changelog, "_BYTES_IN_TASK", 100)
+    dealt = changelog.board_changes(answers)
+    assert dealt.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(str, dealt.collect())) == whole
