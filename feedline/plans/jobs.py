@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -346,9 +347,8 @@ def convert_report(spark: SparkSession, csv_path: str, out_dir: str, formats: Se
                    schema: T.StructType, mode: str = "errorifexists") -> tuple[DataFrame, dict[str, str]]:
     """As :func:`convert_formats`, also returning ``{format: reason}`` for skipped formats.
 
-    The CSV rows and every read-back copy are tagged and grouped on all
-    columns in a single aggregation (NULLs equal), giving each distinct row's
-    count per copy; the multiset differences follow from those counts.
+    Every copy is summed up by its number of rows and the sums of their SHA-256 digests, which
+    needs no shuffle of rows. Only copies whose sums differ from those of the CSV rows are compared row by row.
     """
     source = stage(files.scan_csv(spark, csv_path, schema), fresh_dir(spark, "csv-rows"))
     copies, skipped = {}, {}
@@ -357,10 +357,29 @@ def convert_report(spark: SparkSession, csv_path: str, out_dir: str, formats: Se
             copies[fmt] = files.round_trip(source, fmt, f"{out_dir}/{fmt}", mode=mode)
         except files.ConnectorMissing as exc:
             skipped[fmt] = str(exc)
-    empty = "format string, rows_read bigint, missing_rows bigint, extra_rows bigint"
-    if not copies:
-        return spark.createDataFrame([], empty), skipped
     cols = [f.name for f in schema.fields]
+    sums = _digest_sums({"csv": source, **copies}, cols) if copies else {}
+    same = [fmt for fmt in copies if sums.get(fmt) == sums.get("csv")]
+    columns = "format string, rows_read bigint, missing_rows bigint, extra_rows bigint"
+    report = spark.createDataFrame([(fmt, sums[fmt][0] if fmt in sums else 0, 0, 0) for fmt in same], columns)
+    changed = {fmt: back for fmt, back in copies.items() if fmt not in same}
+    return report.unionByName(_row_losses(source, changed, cols)) if changed else report, skipped
+
+
+def _digest_sums(copies: dict[str, DataFrame], cols: Sequence[str]) -> dict[str, tuple]:
+    """Per copy with rows: their number and the sums of three 60-bit parts of each row's digest."""
+    digest = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    rows = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("_copy"), digest.alias("_d")) for name, df in copies.items()])
+    parts = [F.sum(F.conv(F.substring("_d", at, 15), 16, 10).cast("decimal(20,0)")) for at in (1, 16, 31)]
+    return {name: tuple(sums) for name, *sums in rows.groupBy("_copy").agg(F.count(F.lit(1)), *parts).collect()}
+
+
+def _row_losses(source: DataFrame, copies: dict[str, DataFrame], cols: Sequence[str]) -> DataFrame:
+    """Multiset differences between ``source`` and each copy.
+
+    All rows are tagged and grouped on all columns in a single aggregation (NULLs equal), giving
+    each distinct row's count per copy; the differences follow from those counts.
+    """
     tagged = source.select(*cols, F.lit("csv").alias("_copy"))
     for fmt, back in copies.items():
         tagged = tagged.unionByName(back.select(*cols, F.lit(fmt).alias("_copy")))
@@ -378,4 +397,4 @@ def convert_report(spark: SparkSession, csv_path: str, out_dir: str, formats: Se
     rows = ", ".join(f"'{fmt}', `read_{fmt}`, `missing_{fmt}`, `extra_{fmt}`" for fmt in copies)
     report = per_format.selectExpr(f"stack({len(copies)}, {rows}) AS (format, rows_read, missing_rows, extra_rows)")
     return report.select("format", *[F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(c)
-                                     for c in ("rows_read", "missing_rows", "extra_rows")]), skipped
+                                     for c in ("rows_read", "missing_rows", "extra_rows")])

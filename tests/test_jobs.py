@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedline.plans import jobs
-from feedline.sources import shards, tables
+from feedline.sources import files, shards, tables
 from feedline.sources.jdbc import CatalogTableStore
 from feedline.sources.storage import fresh_dir, fresh_name
 from oracle import normalise
@@ -237,6 +237,24 @@ def test_formats_replace_earlier_output(spark):
         assert {tuple(r) for r in report.collect()} == {("json", 1, 0, 0), ("tsv", 1, 0, 0)}
 
 
+def test_formats_are_compared_by_row_only_after_a_loss(spark, monkeypatch):
+    work, schema = scratch(), "id string, x string"
+    source = spark.createDataFrame([("1", "a"), ("1", "a"), ("2", None), ("3", "")], schema)
+    files.write_csv(source, work + "/csv")
+    report = jobs.convert_formats(spark, work + "/csv", work + "/out", ["json", "orc"], source.schema)
+    assert {tuple(r) for r in report.collect()} == {("json", 4, 0, 0), ("orc", 4, 0, 0)}
+    assert "Exchange" not in report._jdf.queryExecution().toString()
+    write = files.round_trip
+
+    def lossy(df, fmt, path, mode):
+        back = write(df, fmt, path, mode)
+        return back.dropDuplicates().fillna("", ["x"]) if fmt == "json" else back
+
+    monkeypatch.setattr(files, "round_trip", lossy)
+    report = jobs.convert_formats(spark, work + "/csv", work + "/lossy", ["json", "orc"], source.schema)
+    assert {tuple(r) for r in report.collect()} == {("json", 3, 2, 1), ("orc", 4, 0, 0)}
+
+
 def test_partitioned_table_keeps_empty_texts_and_nulls_apart(spark):
     rows = [(1, ""), (2, None), (3, "a/b=c"), (4, " "), (5, "A"), (6, "a")]
     df, name = spark.createDataFrame(rows, "no long, line string"), fresh_name("by_line")
