@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedline.operators.ordered import deal_out
 from feedline.sources.executor import ship_by_value
 from feedline.sources.files import write_and_read_parquet
 from feedline.sources.storage import completed_outputs, fresh_dir, new_attempt
@@ -32,6 +33,7 @@ from feedline.sources.storage import completed_outputs, fresh_dir, new_attempt
 ship_by_value(__name__)
 
 MAX_BATCH_RECORDS = 500
+_KEYS_IN_TASK = 1_000_000
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("PartitionKey", T.StringType()),
@@ -113,8 +115,10 @@ def resume_publishing(records: DataFrame, keys: Sequence[str], client_factory: C
     spark = records.sparkSession
     done = completed_outputs(spark, f"{log_dir}/attempt=*")
     if done:
-        logged = spark.read.parquet(*done).filter("delivered").select(*keys).distinct()
-        records = records.join(logged, list(keys), "left_anti")
+        # Only the keys of the log are held in memory; the records, with their data, pass by unsorted.
+        logged = spark.read.parquet(*done).filter("delivered").select(*keys)
+        logged = deal_out(logged, keys, logged.count(), _KEYS_IN_TASK)
+        records = records.join(logged.hint("shuffle_hash"), list(keys), "left_anti")
     rest = write_and_read_parquet(records.select(*keys, "PartitionKey", "Data"), fresh_dir(spark, "undelivered"))
     runs = []
     if not rest.isEmpty():

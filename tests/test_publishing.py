@@ -65,3 +65,22 @@ def test_resumed_replay_sends_what_the_log_lacks(spark, monkeypatch):
     rest = run()
     assert len(rest) in (95 - sum(sent), 96 - sum(sent)) and (9, 7) not in rest
     assert run() == set()
+
+
+def test_resuming_sorts_no_records(spark, monkeypatch):
+    records, log = spark.range(50).selectExpr("id", "string(id) AS PartitionKey", "'d' AS Data"), scratch() + "/log"
+    records.filter("id < 45").selectExpr("id", "true AS delivered").write.parquet(log + "/attempt=a1")
+    plans, write = [], shards.write_and_read_parquet
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, path)
+
+    monkeypatch.setattr(shards, "write_and_read_parquet", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = shards.resume_publishing(records, ["id"], MadeUpClient, "s", log, parts=1, backoff_seconds=0)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(r.id for r in got.collect()) == [45, 46, 47, 48, 49]
+    assert "Sort" not in plans[0]
