@@ -12,39 +12,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked id the smallest id it can reach: ``(id, component_id)``.
 
     ``links`` has the long columns ``a`` and ``b``. Links are re-pointed at ever
-    smaller neighbours until nothing moves, which takes a number of passes
-    that grows with the logarithm of the graph. A pass only groups and joins, so
-    an id with very many links is spread over tasks like any other large join
-    key. Ids without links are not in the result.
+    smaller neighbours until each id has one link, to an id that has none to a smaller one.
+    That takes a number of passes that grows with the logarithm of the graph. A pass only
+    groups and joins, so an id with very many links is spread over tasks like any other
+    large join key. Ids without links are not in the result.
     """
     links = materialize(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    seen = _fingerprint(links)
-    while seen[0]:
-        links = materialize(_to_smallest(_to_smallest(links, larger=True), larger=False))
-        now = _fingerprint(links)
-        if now == seen:
-            break
-        seen = now
-    return (links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component_id"))
-            .unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component_id")).distinct()))
-
-
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-
-def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
-    """Link each id's larger (or else its smaller) neighbours to the smallest id next to it."""
-    if larger:
-        near = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    else:
-        near = links
-    lowest = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    joined = near.join(lowest, "a")
-    if larger:
-        moved = joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    else:
-        moved = (joined.select(F.col("b").alias("a"), F.col("low").alias("b"))
-                 .unionByName(lowest.select("a", F.col("low").alias("b"))))
-    return moved.where("a <> b").distinct()
+    while True:
+        lowest = materialize(_lowest(links))
+        if not lowest.where("low <> high").take(1):
+            return lowest.select("id", F.col("low").alias("component_id"))
+        links = materialize(_to_smallest(links, lowest))
+
+
+def _lowest(links: DataFrame) -> DataFrame:
+    """Each id's smallest and largest link to a smaller id; an id that others link to counts as linked to itself."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("a").alias("id"), "b"), F.struct(F.col("b").alias("id"), "b"))))
+    return ends.groupBy("id").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+
+
+def _to_smallest(links: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Follow each link one step further down, then link all smaller neighbours of an id to the smallest of them."""
+    further = links.join(lowest, links["b"] == lowest["id"]).select("a", F.col("low").alias("b"))
+    smallest = further.groupBy("a").agg(F.min("b").alias("low"))
+    return (further.join(smallest, "a")
+            .select(F.inline(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))))
+            .where("a <> b").distinct())

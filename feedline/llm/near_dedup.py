@@ -145,7 +145,7 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .mapInArrow(_confirm_batches(size, percent), "a long, b long").distinct())
+            .mapInArrow(_confirm_batches(size, percent), "a long, b long"))
 
 
 def _agreeing(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
@@ -265,7 +265,7 @@ def _between_blocks(still: DataFrame, detail: DataFrame, compare) -> DataFrame:
         F.when(turned, F.col("block")).otherwise(F.col("other")).alias("y"),
         F.when(F.col("other") == F.col("block"), 2).otherwise(turned.cast("int")).alias("side"))
     return dealt.groupBy("band", "x", "y").applyInPandas(compare, "a long, b long").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def _known(found: DataFrame) -> DataFrame:
@@ -319,17 +319,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         to_hub.select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))).distinct()
     pairs = materialize(_likely(pairs, nodes, percent))
     texts = _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(members.select("id")))
-    links = materialize(_confirmed(pairs, texts, shingle_words, percent))
-    found = connected_components(links)
+    found = connected_components(_confirmed(pairs, texts, shingle_words, percent))
     still = _open_members(members, found, nodes)
-    if not still.isEmpty():
+    if still.take(1):
         near = materialize(_between_blocks(
-            still, nodes.select("id", F.col("low_bits").alias("detail")), _nearest_in_block(percent)))
+            still, nodes.select("id", F.col("low_bits").alias("detail")), _nearest_in_block(percent)).distinct())
         found = connected_components(_known(found).unionByName(
             _confirmed(near.where("a <> b"), texts, shingle_words, percent)))
         possible = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         still = _open_members(members.join(possible, "id", "left_semi"), found, nodes)
-    if not still.isEmpty():
+    if still.take(1):
         shingles = texts.join(still.select("id").distinct(), "id", "left_semi").mapInArrow(
             _shingle_batches(shingle_words), "id long, detail binary")
         found = connected_components(_known(found).unionByName(
